@@ -157,3 +157,138 @@ WITH step AS ({LLOYD_STEP_SQL})
 SELECT count(*) FILTER (WHERE settled)::INTEGER AS n_settled, count(*)::INTEGER AS k,
        count(*) FILTER (WHERE settled) = count(*) AS converged FROM step
 """
+
+READ_DELIMITED_LINES_SQL = """
+SELECT line_id, line, len(string_split(line, ','))::INTEGER AS n_fields, string_split(line, ',') AS fields
+FROM city_lines
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = r"""
+WITH s AS (SELECT line_id, string_split(line, ',') AS f FROM city_lines),
+t AS (
+  SELECT line_id,
+    [regexp_replace(coalesce(f[5], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+     regexp_replace(coalesce(f[6], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+     regexp_replace(coalesce(f[7], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')] AS a
+  FROM s),
+u AS (SELECT line_id, a, list_transform(a, lambda v: try_cast(v AS DOUBLE)) AS x FROM t)
+SELECT line_id, x AS features FROM u
+WHERE list_bool_and(list_transform(a, lambda v: v <> ''))
+  AND list_bool_and(list_transform(x, lambda v: v IS NOT NULL AND isfinite(v)))
+"""
+
+LINE_PARSE_REPORT_SQL = r"""
+WITH s AS (SELECT file_name, line, string_split(line, ',') AS f FROM city_lines),
+t AS (
+  SELECT file_name, line, len(f) AS n,
+    regexp_replace(coalesce(f[6], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS a,
+    regexp_replace(coalesce(f[7], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS b
+  FROM s),
+c AS (
+  SELECT file_name, n,
+    CASE WHEN line = '' THEN 'empty' WHEN n < 7 THEN 'short'
+         WHEN a = '' OR b = '' THEN 'missing'
+         WHEN NOT (isfinite(try_cast(a AS DOUBLE)) AND isfinite(try_cast(b AS DOUBLE))) THEN 'nonfinite'
+         ELSE 'usable' END AS cls
+  FROM t)
+SELECT file_name, count(*)::BIGINT AS n_lines,
+  count(*) FILTER (WHERE cls = 'empty')::BIGINT AS n_empty,
+  count(*) FILTER (WHERE cls = 'short')::BIGINT AS n_short,
+  count(*) FILTER (WHERE cls = 'missing')::BIGINT AS n_missing,
+  count(*) FILTER (WHERE cls = 'nonfinite')::BIGINT AS n_nonfinite,
+  count(*) FILTER (WHERE cls = 'usable')::BIGINT AS n_usable,
+  count(*) FILTER (WHERE n > 7)::BIGINT AS n_wide
+FROM c GROUP BY file_name
+"""
+
+DUPLICATE_LINES_REPORT_SQL = """
+SELECT line, count(*)::BIGINT AS n_copies, min(line_id) AS first_line_id,
+       count(DISTINCT file_name)::BIGINT AS n_files
+FROM city_lines WHERE line <> '' GROUP BY line HAVING count(*) >= 2
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH d AS (
+  SELECT file_name, arrived_at,
+         string_agg(line_no::VARCHAR || chr(1) || line, chr(2) ORDER BY line_no, line) AS content,
+         count(*) AS n
+  FROM city_lines GROUP BY file_name, arrived_at)
+SELECT file_name, count(*)::BIGINT AS n_deliveries, sum(n)::BIGINT AS n_rows,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
+       count(DISTINCT content) = 1 AS same_content
+FROM d GROUP BY file_name HAVING count(*) >= 2
+"""
+
+DISTINCT_FEATURE_VECTORS_SQL = r"""
+WITH s AS (SELECT string_split(line, ',') AS f FROM city_lines),
+t AS (
+  SELECT regexp_replace(coalesce(f[5], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS p4,
+         regexp_replace(coalesce(f[6], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS p5,
+         regexp_replace(coalesce(f[7], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS p6
+  FROM s),
+v AS (SELECT CASE WHEN p4 <> '' AND isfinite(try_cast(p4 AS DOUBLE)) THEN try_cast(p4 AS DOUBLE) + 0.0 END AS x4,
+             CASE WHEN p5 <> '' AND isfinite(try_cast(p5 AS DOUBLE)) THEN try_cast(p5 AS DOUBLE) + 0.0 END AS x5,
+             CASE WHEN p6 <> '' AND isfinite(try_cast(p6 AS DOUBLE)) THEN try_cast(p6 AS DOUBLE) + 0.0 END AS x6
+      FROM t)
+SELECT '4' AS positions, count(x4)::BIGINT AS n_usable, count(DISTINCT x4)::BIGINT AS n_distinct FROM v
+UNION ALL
+SELECT '5', count(x5)::BIGINT, count(DISTINCT x5)::BIGINT FROM v
+UNION ALL
+SELECT '5,6', count(*) FILTER (WHERE x5 IS NOT NULL AND x6 IS NOT NULL)::BIGINT,
+       count(DISTINCT [x5, x6]) FILTER (WHERE x5 IS NOT NULL AND x6 IS NOT NULL)::BIGINT FROM v
+"""
+
+VALIDATE_CENTROID_SETS_SQL = """
+WITH g AS (
+  SELECT set_id, count(*) AS k, count(DISTINCT cluster) AS nd, min(cluster) AS lo, max(cluster) AS hi,
+         count(*) FILTER (WHERE centroid IS NULL OR len(centroid) = 0) AS n_null,
+         count(*) FILTER (WHERE centroid IS NULL) AS n_absent,
+         min(len(centroid)) AS dmin, max(len(centroid)) AS dmax,
+         count(*) FILTER (WHERE list_bool_or(list_transform(centroid,
+             lambda x: x IS NULL OR isnan(x) OR isinf(x)))) AS n_bad
+  FROM centroid_sets GROUP BY set_id),
+r AS (
+  SELECT *, CASE WHEN nd <> k OR lo <> 1 OR hi <> k THEN 'bad_ids'
+                 WHEN n_null > 0 THEN 'null_centroid'
+                 WHEN dmin <> dmax THEN 'mixed_dims'
+                 WHEN n_bad > 0 THEN 'bad_value' END AS reason
+  FROM g)
+SELECT set_id, k::INTEGER AS k, CASE WHEN n_absent = 0 AND dmin = dmax THEN dmin END::INTEGER AS dim,
+       reason IS NULL AS valid, reason
+FROM r
+"""
+
+VALIDATE_JOB_ARGUMENTS_SQL = r"""
+WITH sets AS (""" + VALIDATE_CENTROID_SETS_SQL + r"""),
+a AS (
+  SELECT request_id, start_set,
+         regexp_replace(args, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS tr
+  FROM job_args),
+t AS (
+  SELECT request_id, start_set,
+         CASE WHEN tr = '' THEN []::VARCHAR[] ELSE regexp_split_to_array(tr, '[ \t\n\x0B\f\r]+') END AS tok
+  FROM a),
+c AS (
+  SELECT t.request_id, t.start_set, t.tok, len(t.tok) AS n, t.tok[3] AS ktok, t.tok[4:] AS pos,
+         s.k AS set_k, s.dim AS set_dim, s.valid AS set_ok
+  FROM t LEFT JOIN sets s ON s.set_id = t.start_set),
+r AS (
+  SELECT *,
+    CASE WHEN n < 4 THEN 'too_few_arguments'
+         WHEN NOT (regexp_full_match(ktok, '[+-]?[0-9]{1,30}') AND try_cast(ktok AS HUGEINT) BETWEEN 1 AND 2147483647)
+           THEN 'bad_k'
+         WHEN list_bool_or(list_transform(pos, lambda p: NOT (regexp_full_match(p, '[+-]?[0-9]{1,30}')
+                AND try_cast(p AS HUGEINT) BETWEEN 0 AND 2147483647))) THEN 'bad_position'
+         WHEN tok[1] = tok[2] OR tok[1] = tok[2] || '-centroids' OR tok[1] = tok[2] || '-tmp'
+           THEN 'overlapping_paths'
+         WHEN start_set IS NOT NULL AND (set_ok IS NULL OR NOT set_ok) THEN 'bad_start_set'
+         WHEN start_set IS NOT NULL AND (set_k <> try_cast(ktok AS INTEGER) OR set_dim <> n - 3)
+           THEN 'start_set_mismatch'
+    END AS reason
+  FROM c)
+SELECT request_id, reason IS NULL AS valid,
+       CASE WHEN reason IS NULL THEN try_cast(ktok AS INTEGER) END AS k,
+       CASE WHEN reason IS NULL THEN list_transform(pos, lambda p: p::INTEGER) END AS positions,
+       reason
+FROM r
+"""
