@@ -292,3 +292,7 @@ SELECT request_id, reason IS NULL AS valid,
        reason
 FROM r
 """
+
+LABEL_CITY_FILE_WITH_MODEL_SQL = _SAVED + """
+SELECT line_id, cluster, sq_dist, line || ',' || cluster::VARCHAR AS labeled_line FROM lab
+"""
