@@ -5,10 +5,10 @@ empty fields are kept.  A selected field is read the way a Java
 ``Double.valueOf`` reads it: surrounding characters up to U+0020 are trimmed,
 then the text must be a decimal or exponent literal (optionally signed, with an
 optional ``d``/``D``/``f``/``F`` suffix), a hexadecimal floating literal, or one
-of ``NaN`` / ``Infinity``.  Spark's own cast also accepts ``inf`` and ``nan``,
-so the grammar is checked with a regular expression before casting.  All of
-this stays inside JVM expressions, so it is code-generated and pushed through
-whole-stage codegen with the scan.
+of ``NaN`` / ``Infinity``.  Spark's cast also accepts ``inf`` and ``nan``, so
+the grammar is checked with a regular expression wherever a non-finite or
+unparsable field must be told apart from text.  All of this stays inside JVM
+expressions and is code-generated together with the scan.
 """
 
 from __future__ import annotations
@@ -45,18 +45,21 @@ def is_number(trimmed: Column) -> Column:
     return trimmed.rlike(NUMBER_PATTERN)
 
 
-def is_finite(value: Column) -> Column:
-    return ~F.isnan(value) & (F.abs(value) != F.lit(INFINITY))
-
-
 class ParsedFields:
     """Per-position parse of selected fields, as columns.
 
+    The hot path is one ``try_cast`` per field and one comparison:
+    ``abs(v) < inf`` is false for NaN, infinities and nulls alike, so
+    ``usable`` costs a split, a cast and a compare per field.  Spark's cast
+    accepts exactly Java's grammar for finite values (it parses with
+    ``Double.parseDouble`` first), so a finite result needs no further check.
+    The grammar test (a regular expression) is only needed to tell missing,
+    malformed and non-finite lines apart, and callers evaluate it in
+    ``CASE`` branches that usable lines never reach.
+
+    ``value[i]`` - the parsed double (null when absent, empty or unparsable);
     ``present[i]`` - the position exists and is non-empty after trimming;
-    ``number[i]`` - it is non-empty and follows the number grammar;
-    ``value[i]`` - the parsed double, null unless ``number[i]``.
-    Line-level flags combine them: ``any_missing``, ``any_malformed`` (non-empty
-    text that is not a number) and ``all_finite``.
+    ``number[i]`` - it is non-empty and follows the number grammar.
     """
 
     def __init__(self, fields: Column, positions: Sequence[int]):
@@ -66,10 +69,22 @@ class ParsedFields:
             if not isinstance(p, int) or isinstance(p, bool) or p < 0:
                 raise ValueError(f"positions must be non-negative integers, got {p!r}")
         self.positions = list(positions)
-        trimmed = [trim_field(F.get(fields, p)) for p in self.positions]
-        self.present = [t.isNotNull() & (t != F.lit("")) for t in trimmed]
-        self.number = [pr & is_number(t) for pr, t in zip(self.present, trimmed)]
-        self.value = [F.when(num, t.cast("double")) for num, t in zip(self.number, trimmed)]
+        raw = [F.get(fields, p) for p in self.positions]
+        self.value = [r.try_cast("double") for r in raw]
+        self._trimmed = [trim_field(r) for r in raw]
+
+    @property
+    def present(self) -> list[Column]:
+        return [t.isNotNull() & (t != F.lit("")) for t in self._trimmed]
+
+    @property
+    def number(self) -> list[Column]:
+        return [pr & is_number(t) for pr, t in zip(self.present, self._trimmed)]
+
+    @property
+    def usable(self) -> Column:
+        """Every selected field holds a finite number."""
+        return _all([F.abs(v) < F.lit(INFINITY) for v in self.value])
 
     @property
     def any_missing(self) -> Column:
@@ -77,11 +92,12 @@ class ParsedFields:
 
     @property
     def any_malformed(self) -> Column:
+        """Some selected field is non-empty text outside the number grammar."""
         return _any([p & ~n for p, n in zip(self.present, self.number)])
 
     @property
     def all_finite(self) -> Column:
-        return _all([n & is_finite(v) for n, v in zip(self.number, self.value)])
+        return self.usable
 
     def features(self) -> Column:
         """array<double> of the selected values, in the given order."""
@@ -102,15 +118,11 @@ def _all(cols: list[Column]) -> Column:
     return out
 
 
-def strict_malformed_check(parsed: ParsedFields, line: Column) -> Column:
-    """Boolean column that raises when a complete line holds non-numeric text.
-
-    A line with a missing selected field is dropped whatever the other fields
-    hold; otherwise text that is not a number fails the whole job, so nothing
-    is written from a file that does not have the expected layout.
-    """
+def usable_filter(parsed: "ParsedFields", line: Column, strict: bool) -> Column:
+    """Filter condition for usable lines; with ``strict`` a complete line holding
+    non-numeric text raises instead (missing fields win over text)."""
+    if not strict:
+        return parsed.usable
     bad = ~parsed.any_missing & parsed.any_malformed
-    return F.when(
-        bad,
-        F.raise_error(F.concat(F.lit("non-numeric text in a selected field: "), F.substring(line, 1, 200))),
-    ).otherwise(F.lit(True))
+    err = F.raise_error(F.concat(F.lit("non-numeric text in a selected field: "), F.substring(line, 1, 200)))
+    return F.when(parsed.usable, F.lit(True)).when(bad, err).otherwise(F.lit(False))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centrum.functions.numbers import INFINITY, ParsedFields, split_line, strict_malformed_check
+from centrum.functions.numbers import INFINITY, ParsedFields, split_line, usable_filter
 
 FEATURES = "features"
 
@@ -34,9 +34,10 @@ def select_features(lines: DataFrame, positions: Sequence[int], line_col: str =
     NaN and infinities are kept here; non-numeric text fails the job.
     """
     parsed = ParsedFields(split_line(line_col), positions)
-    bad = parsed.any_malformed
+    err = F.raise_error(F.concat(F.lit("non-numeric text in a selected field: "), F.substring(line_col, 1, 200)))
     feats = (
-        F.when(bad, F.raise_error(F.concat(F.lit("non-numeric text in a selected field: "), F.substring(line_col, 1, 200))))
+        F.when(parsed.usable, parsed.features())
+        .when(parsed.any_malformed, err)
         .when(parsed.any_missing, F.lit(None))
         .otherwise(parsed.features())
     )
@@ -53,10 +54,7 @@ def usable_points(
     otherwise such a line is dropped too.
     """
     parsed = ParsedFields(split_line(line_col), positions)
-    cond = ~parsed.any_missing & parsed.all_finite
-    if strict:
-        cond = strict_malformed_check(parsed, F.col(line_col)) & cond
-    return lines.where(cond).withColumn(FEATURES, parsed.features())
+    return lines.where(usable_filter(parsed, F.col(line_col), strict)).withColumn(FEATURES, parsed.features())
 
 
 def vector_status(features: Column, dim: int) -> Column:
@@ -95,9 +93,9 @@ def line_class(lines: DataFrame, positions: Sequence[int], line_col: str = "line
     cls = (
         F.when(F.col(line_col) == F.lit(""), F.lit("empty"))
         .when(n < F.lit(width), F.lit("short"))
+        .when(parsed.usable, F.lit("usable"))
         .when(parsed.any_missing, F.lit("missing"))
         .when(parsed.any_malformed, F.lit("malformed"))
-        .when(~parsed.all_finite, F.lit("nonfinite"))
-        .otherwise(F.lit("usable"))
+        .otherwise(F.lit("nonfinite"))
     )
     return lines.withColumn("line_class", cls).withColumn("wide", n > F.lit(width))

@@ -124,7 +124,7 @@ def distinct_feature_vectors(spark: SparkSession, tables_dir: str, choices=("4",
     for choice in choices:
         positions = [int(p) for p in choice.split(",")]
         parsed = ParsedFields(f, positions)
-        ok = ~parsed.any_missing & parsed.all_finite
+        ok = parsed.usable
         structs.append(F.struct(F.lit(choice).alias("positions"), F.when(ok, _normalized(parsed.features())).alias("v")))
     per_line = _lines(spark, tables_dir).select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
     return per_line.groupBy("positions").agg(

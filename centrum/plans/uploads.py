@@ -26,8 +26,11 @@ def upload_status(line: Column, positions: Sequence[int]) -> tuple[Column, Colum
     """(status, features): 'malformed' when a selected field is non-numeric text,
     else 'usable' when all are finite numbers, else 'incomplete'."""
     parsed = ParsedFields(split_line(line), positions)
-    usable = ~parsed.any_missing & parsed.all_finite
-    status = F.when(parsed.any_malformed, F.lit("malformed")).when(usable, F.lit("usable")).otherwise(F.lit("incomplete"))
+    status = (
+        F.when(parsed.usable, F.lit("usable"))
+        .when(parsed.any_malformed, F.lit("malformed"))
+        .otherwise(F.lit("incomplete"))
+    )
     return status, F.when(status == F.lit("usable"), parsed.features())
 
 
