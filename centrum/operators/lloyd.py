@@ -39,12 +39,20 @@ def feature_columns(dim: int) -> list[str]:
     return [f"_x{j}" for j in range(dim)]
 
 
-def prepare_points(points: DataFrame, dim: int, features: str = FEATURES) -> DataFrame:
-    """Cache the usable points as ``dim`` double columns, spread over the cluster.
+# Distance computations (rows x k x n) that one task handles per round before
+# more tasks pay off; below it, the per-task start-up cost dominates a round.
+CELLS_PER_TASK = 20_000_000
+
+
+def prepare_points(points: DataFrame, dim: int, features: str = FEATURES, k: int = 1) -> DataFrame:
+    """Cache the usable points as ``dim`` double columns, sized for the rounds.
 
     A scan of one small file gives one partition; only then is the input
-    spread out (round-robin) so every core takes part.  Large inputs keep
-    their scan partitioning and are not shuffled.
+    spread out (round-robin) so every core takes part.  After caching, when a
+    round's work (rows x k x dim) is small the cached partitions are
+    coalesced (no shuffle) so a round is not dominated by task start-up.
+    Large inputs keep their scan partitioning and are never shuffled.
+    Release with :func:`release_points`.
     """
     cols = feature_columns(dim)
     df = points.select(*[F.get(F.col(features), j).alias(c) for j, c in enumerate(cols)])
@@ -52,7 +60,16 @@ def prepare_points(points: DataFrame, dim: int, features: str = FEATURES) -> Dat
     parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         df = df.repartition(parallelism)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    base = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = base.count()
+    target = max(1, min(parallelism, -(-rows * k * dim // CELLS_PER_TASK)))
+    out = base.coalesce(target) if target < base.rdd.getNumPartitions() else base
+    out._centrum_cached = base
+    return out
+
+
+def release_points(points: DataFrame) -> None:
+    getattr(points, "_centrum_cached", points).unpersist()
 
 
 # Partial-sum rows (partitions x k) collected straight to the driver per round;
@@ -155,11 +172,11 @@ def fit(
 
 def fit_dataframe(points: DataFrame, start: CentroidModel, features: str = FEATURES, **kwargs) -> FitResult:
     """Cache ``points[features]``, fit, and release the cache."""
-    cached = prepare_points(points, start.dim, features)
+    cached = prepare_points(points, start.dim, features, k=start.k)
     try:
         return fit(cached, start, **kwargs)
     finally:
-        cached.unpersist()
+        release_points(cached)
 
 
 def evaluate(points: DataFrame, model: CentroidModel) -> tuple[np.ndarray, np.ndarray]:

@@ -185,7 +185,8 @@ def convergence_history(spark: SparkSession, tables_dir: str, start_set: str = "
 def _fits_from_sets(spark, tables_dir, set_ids):
     """Fit each start set on one cached copy of the points; sse and empties under the final model."""
     starts = [load_centroid_set(spark, tables_dir, s, dim=2) for s in set_ids]
-    cached = lloyd.prepare_points(city_points(spark, tables_dir, COORDINATES, strict=False), 2)
+    k = max(s.k for s in starts)
+    cached = lloyd.prepare_points(city_points(spark, tables_dir, COORDINATES, strict=False), 2, k=k)
     try:
         out = []
         for s, start in zip(set_ids, starts):
@@ -194,7 +195,7 @@ def _fits_from_sets(spark, tables_dir, set_ids):
             out.append((s, result, float(sse.sum()), int((cnt == 0).sum())))
         return out
     finally:
-        cached.unpersist()
+        lloyd.release_points(cached)
 
 
 def elbow_sweep(spark: SparkSession, tables_dir: str, ks: Sequence[int] = tuple(range(2, 13))) -> DataFrame:
@@ -232,11 +233,11 @@ def resumable_fit(
     def save(r, model):
         save_model(spark, model, f"{state_dir}/round={r}")
 
-    cached = lloyd.prepare_points(points, start.dim)
+    cached = lloyd.prepare_points(points, start.dim, k=start.k)
     try:
         return lloyd.fit(cached, start, rounds_done=rounds_done, on_round=save, **kwargs)
     finally:
-        cached.unpersist()
+        lloyd.release_points(cached)
 
 
 def _latest_round(spark: SparkSession, state_dir: str) -> int | None:
