@@ -62,6 +62,9 @@ def prepare_points(points: DataFrame, dim: int, features: str = FEATURES, k: int
         df = df.repartition(parallelism)
     base = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = base.count()
+    if rows == 0:
+        base.unpersist()
+        raise ValueError("no usable rows to fit")
     target = max(1, min(parallelism, -(-rows * k * dim // CELLS_PER_TASK)))
     out = base.coalesce(target) if target < base.rdd.getNumPartitions() else base
     out._centrum_cached = base
