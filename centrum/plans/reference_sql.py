@@ -296,3 +296,154 @@ FROM r
 LABEL_CITY_FILE_WITH_MODEL_SQL = _SAVED + """
 SELECT line_id, cluster, sq_dist, line || ',' || cluster::VARCHAR AS labeled_line FROM lab
 """
+
+
+# ---------------------------------------------------------------- whole fits
+# A fit as a recursive CTE: each step assigns usable points to the nearest
+# centroid of the previous step, averages, keeps empty clusters in place and
+# sets ``done`` when every squared shift is below 0.1; it stops when done or
+# after 100 steps.
+
+_TRIM = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
+
+
+def _points_at(positions) -> str:
+    fields = ",\n         ".join(
+        f"regexp_replace(coalesce(f[{p + 1}], ''), {_TRIM}, '', 'g') AS a{j}" for j, p in enumerate(positions)
+    )
+    casts = ", ".join(f"try_cast(a{j} AS DOUBLE) AS x{j}" for j in range(len(positions)))
+    nonempty = " AND ".join(f"a{j} <> ''" for j in range(len(positions)))
+    finite = " AND ".join(f"isfinite(x{j})" for j in range(len(positions)))
+    return f"""
+WITH RECURSIVE s AS (
+  SELECT line_id, line, string_split(line, ',') AS f FROM city_lines
+), t AS (
+  SELECT line_id, line, f,
+         {fields}
+  FROM s
+), u AS (
+  SELECT line_id, line, f, {casts} FROM t WHERE {nonempty}
+), pts AS (
+  SELECT * FROM u WHERE {finite}
+)"""
+
+
+def _fit_cte(positions, set_id: str, points: str | None = None) -> str:
+    n = len(positions)
+    cs = ", ".join(f"c{j}" for j in range(n))
+    init = ", ".join(f"centroid[{j + 1}]::DOUBLE" for j in range(n))
+    dist = " + ".join(f"(p.x{j} - f.c{j}) * (p.x{j} - f.c{j})" for j in range(n))
+    shift = " + ".join(f"(o{j} - c{j}) * (o{j} - c{j})" for j in range(n))
+    means = ", ".join(f"avg(x{j}) AS m{j}" for j in range(n))
+    xs = ", ".join(f"p.x{j}" for j in range(n))
+    news = ", ".join(f"coalesce(a.m{j}, c.c{j}) AS c{j}" for j in range(n))
+    olds = ", ".join(f"c.c{j} AS o{j}" for j in range(n))
+    return (points or _points_at(positions)) + f"""
+, fit(iter, cluster, {cs}, n, sq_shift, done) AS (
+  SELECT 0, cluster, {init}, 0::BIGINT, 0.0::DOUBLE, false
+  FROM centroid_sets WHERE set_id = '{set_id}'
+  UNION ALL
+  SELECT iter, cluster, {cs}, n, {shift} AS sq_shift,
+         bool_and({shift} < 0.1) OVER () AS done
+  FROM (
+    SELECT c.iter + 1 AS iter, c.cluster, {news}, {olds}, coalesce(a.n, 0)::BIGINT AS n
+    FROM fit c LEFT JOIN (
+      SELECT cluster, {means}, count(*) AS n FROM (
+        SELECT p.line_id, {xs}, f.cluster
+        FROM pts p, fit f
+        WHERE NOT f.done AND f.iter < 100
+        QUALIFY row_number() OVER (PARTITION BY p.line_id ORDER BY {dist}, f.cluster) = 1
+      ) GROUP BY cluster
+    ) a USING (cluster)
+    WHERE NOT c.done AND c.iter < 100
+  )
+), final AS (
+  SELECT * FROM fit WHERE iter = (SELECT max(iter) FROM fit)
+), labels AS (
+  SELECT p.*, f.cluster, {dist} AS d
+  FROM pts p, final f
+  QUALIFY row_number() OVER (PARTITION BY p.line_id ORDER BY {dist}, f.cluster) = 1
+)"""
+
+
+FIT_CITY_MODEL_SQL = _fit_cte((5, 6), "coordinates_k50") + """
+SELECT cluster, [c0, c1] AS centroid, n AS n_rows, iter::INTEGER AS rounds, done AS converged FROM final
+"""
+
+CONVERGENCE_HISTORY_SQL = _fit_cte((5, 6), "coordinates_k50") + """
+SELECT iter::INTEGER AS round, count(*) FILTER (WHERE sq_shift < 0.1)::INTEGER AS n_settled,
+       max(sq_shift) AS max_sq_shift, count(*) FILTER (WHERE n = 0)::INTEGER AS n_empty
+FROM fit WHERE iter > 0 GROUP BY iter
+"""
+
+CLUSTER_COORDINATES_2D_SQL = _fit_cte((5, 6), "coordinates_k50") + """
+SELECT line_id, x0 AS latitude, x1 AS longitude, cluster FROM labels
+"""
+
+CLUSTER_CITY_FILE_SQL = _fit_cte((5, 6), "coordinates_k50") + """
+SELECT line_id, line || ',' || cluster::VARCHAR AS labeled_line, cluster FROM labels
+"""
+
+CLUSTER_LATITUDE_1D_SQL = _fit_cte((5,), "latitude_k100") + """
+SELECT line_id, x0 AS latitude, cluster FROM labels
+"""
+
+CLUSTER_POPULATION_1D_SQL = _fit_cte((4,), "population_k10") + """
+SELECT line_id, x0 AS population, cluster FROM labels
+"""
+
+
+def _vector_points(dim: int = 8) -> str:
+    xs = ", ".join(f"features[{j + 1}]::DOUBLE AS x{j}" for j in range(dim))
+    return f"""
+WITH RECURSIVE pts AS (
+  SELECT row_number() OVER () AS line_id, vector_id, {xs}
+  FROM point_vectors
+  WHERE features IS NOT NULL AND len(features) = {dim}
+    AND list_bool_and(list_transform(features, lambda v: v IS NOT NULL AND isfinite(v)))
+)"""
+
+
+_VECTORS = _fit_cte(tuple(range(8)), "vectors_k12", _vector_points())
+
+FIT_CLUSTERS_SQL = _VECTORS + """
+SELECT cluster, [c0, c1, c2, c3, c4, c5, c6, c7] AS centroid, n AS n_rows, iter::INTEGER AS rounds,
+       done AS converged FROM final
+"""
+
+CLUSTER_POINT_VECTORS_SQL = _VECTORS + """
+SELECT vector_id, cluster FROM labels
+"""
+
+ASSIGN_NEAREST_CENTROID_SQL = _vector_points() + """
+, m AS (SELECT cluster, centroid FROM centroid_sets WHERE set_id = 'vectors_k12')
+SELECT vector_id, cluster, d AS sq_dist FROM (
+  SELECT p.line_id, p.vector_id, m.cluster,
+         (p.x0 - m.centroid[1]) * (p.x0 - m.centroid[1]) + (p.x1 - m.centroid[2]) * (p.x1 - m.centroid[2])
+         + (p.x2 - m.centroid[3]) * (p.x2 - m.centroid[3]) + (p.x3 - m.centroid[4]) * (p.x3 - m.centroid[4])
+         + (p.x4 - m.centroid[5]) * (p.x4 - m.centroid[5]) + (p.x5 - m.centroid[6]) * (p.x5 - m.centroid[6])
+         + (p.x6 - m.centroid[7]) * (p.x6 - m.centroid[7]) + (p.x7 - m.centroid[8]) * (p.x7 - m.centroid[8]) AS d
+  FROM pts p, m
+  QUALIFY row_number() OVER (PARTITION BY p.line_id ORDER BY d, m.cluster) = 1)
+"""
+
+
+def _sweep_row(label_sql: str, set_id: str) -> str:
+    return f"""SELECT * FROM ({_fit_cte((5, 6), set_id)}
+SELECT {label_sql} AS key, (SELECT max(iter) FROM fit)::INTEGER AS rounds,
+       (SELECT bool_and(done) FROM final) AS converged,
+       (SELECT sum(d) FROM labels) AS sse,
+       (SELECT count(*) FROM final f WHERE NOT EXISTS (SELECT 1 FROM labels l WHERE l.cluster = f.cluster))::INTEGER
+         AS n_empty)"""
+
+
+ELBOW_SWEEP_SQL = "SELECT key::INTEGER AS k, rounds, converged, sse, n_empty FROM (\n" + "\nUNION ALL\n".join(
+    _sweep_row(str(k), f"coordinates_sweep_k{k}") for k in range(2, 13)
+) + "\n)"
+
+BEST_OF_RESTARTS_SQL = (
+    "WITH r AS (\n"
+    + "\nUNION ALL\n".join(_sweep_row(f"'coordinates_k6_start{i}'", f"coordinates_k6_start{i}") for i in range(1, 6))
+    + "\n)\nSELECT key AS start_set, rounds, converged, sse,\n"
+    "       key = (SELECT key FROM r ORDER BY sse, encode(key) LIMIT 1) AS chosen FROM r"
+)
