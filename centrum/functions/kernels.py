@@ -87,6 +87,9 @@ def assign_column(model, features: Column | str, second: bool = False) -> Column
 
     ``features`` is an array<double> column of the model's dimension.  Only
     this column goes to Python; every other column of the row stays in the JVM.
+    The function is deterministic but declared otherwise so the optimizer
+    neither copies the call into pushed-down filters nor inlines it twice:
+    each row is scored exactly once.
     """
     C = np.ascontiguousarray(model.centroids, dtype=np.float64)
     ids = np.asarray(model.clusters, dtype=np.int32)
@@ -107,7 +110,7 @@ def assign_column(model, features: Column | str, second: bool = False) -> Column
                 ["cluster", "sq_dist", "cluster_2", "sq_dist_2"],
             )
 
-        udf = F.arrow_udf(kernel2, "cluster int, sq_dist double, cluster_2 int, sq_dist_2 double")
+        udf = F.arrow_udf(kernel2, "cluster int, sq_dist double, cluster_2 int, sq_dist_2 double").asNondeterministic()
     else:
 
         def kernel(v: pa.Array) -> pa.Array:
@@ -116,7 +119,7 @@ def assign_column(model, features: Column | str, second: bool = False) -> Column
                 [pa.array(ids[i], pa.int32()), pa.array(d, pa.float64())], ["cluster", "sq_dist"]
             )
 
-        udf = F.arrow_udf(kernel, "cluster int, sq_dist double")
+        udf = F.arrow_udf(kernel, "cluster int, sq_dist double").asNondeterministic()
     return udf(F.col(features) if isinstance(features, str) else features)
 
 

@@ -162,7 +162,7 @@ def compare_labelings(
 def sort_labeled_lines(spark: SparkSession, tables_dir: str, model_set: str = SAVED) -> DataFrame:
     """Labeled lines in ascending byte order with their 1-based position."""
     _, lab = labeled_lines(spark, tables_dir, model_set, strict=True)
-    return sort_with_positions(label_text(lab).select("labeled_line"), "labeled_line")
+    return sort_with_positions(label_text(lab).select("labeled_line", "line_id"), "labeled_line", "line_id")
 
 
 def ambiguous_assignments(spark: SparkSession, tables_dir: str, model_set: str = K50) -> DataFrame:
