@@ -447,3 +447,48 @@ BEST_OF_RESTARTS_SQL = (
     + "\n)\nSELECT key AS start_set, rounds, converged, sse,\n"
     "       key = (SELECT key FROM r ORDER BY sse, encode(key) LIMIT 1) AS chosen FROM r"
 )
+
+
+AMBIGUOUS_ASSIGNMENTS_SQL = _POINTS + _model("coordinates_k50").replace(
+    "QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY sq_dist, cluster) = 1",
+    "QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY sq_dist, cluster) <= 2",
+) + """
+, ranked AS (
+  SELECT line_id, cluster, sq_dist,
+         row_number() OVER (PARTITION BY line_id ORDER BY sq_dist, cluster) AS r
+  FROM lab)
+SELECT a.line_id, a.cluster AS cluster_1, b.cluster AS cluster_2, a.sq_dist AS d1, b.sq_dist AS d2
+FROM ranked a JOIN ranked b ON a.line_id = b.line_id AND a.r = 1 AND b.r = 2
+WHERE b.sq_dist - a.sq_dist <= 1e-9 * greatest(b.sq_dist, 1.0)
+"""
+
+CENTROID_SILHOUETTE_SQL = _vector_points() + """
+, m AS (SELECT cluster, centroid FROM centroid_sets WHERE set_id = 'vectors_k12')
+, d AS (
+  SELECT p.line_id, m.cluster,
+         (p.x0 - m.centroid[1]) * (p.x0 - m.centroid[1]) + (p.x1 - m.centroid[2]) * (p.x1 - m.centroid[2])
+         + (p.x2 - m.centroid[3]) * (p.x2 - m.centroid[3]) + (p.x3 - m.centroid[4]) * (p.x3 - m.centroid[4])
+         + (p.x4 - m.centroid[5]) * (p.x4 - m.centroid[5]) + (p.x5 - m.centroid[6]) * (p.x5 - m.centroid[6])
+         + (p.x6 - m.centroid[7]) * (p.x6 - m.centroid[7]) + (p.x7 - m.centroid[8]) * (p.x7 - m.centroid[8]) AS sq,
+         row_number() OVER (PARTITION BY p.line_id ORDER BY sq, m.cluster) AS r
+  FROM pts p, m)
+, s AS (
+  SELECT a.cluster, sqrt(a.sq) AS da, sqrt(b.sq) AS db
+  FROM d a JOIN d b ON a.line_id = b.line_id AND a.r = 1 AND b.r = 2)
+SELECT cluster, count(*)::BIGINT AS n_rows,
+       avg(CASE WHEN da = 0 AND db = 0 THEN 0.0 ELSE (db - da) / greatest(da, db) END) AS mean_score
+FROM s GROUP BY cluster
+"""
+
+SELECT_FEATURE_VECTORS_SQL = r"""
+WITH s AS (SELECT line_id, string_split(line, ',') AS f FROM city_lines),
+t AS (
+  SELECT line_id,
+         regexp_replace(coalesce(f[7], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS a6,
+         regexp_replace(coalesce(f[6], ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS a5
+  FROM s)
+SELECT line_id,
+       CASE WHEN a6 = '' OR a5 = '' THEN NULL
+            ELSE [a6::DOUBLE, a5::DOUBLE, a5::DOUBLE] END AS features
+FROM t
+"""
