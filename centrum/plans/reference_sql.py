@@ -328,10 +328,10 @@ WITH RECURSIVE s AS (
 )"""
 
 
-def _fit_cte(positions, set_id: str, points: str | None = None) -> str:
+def _fit_cte(positions, set_id: str, points: str | None = None, start_iter: int = 0, init: str | None = None) -> str:
     n = len(positions)
     cs = ", ".join(f"c{j}" for j in range(n))
-    init = ", ".join(f"centroid[{j + 1}]::DOUBLE" for j in range(n))
+    init = init or ", ".join(f"centroid[{j + 1}]::DOUBLE" for j in range(n))
     dist = " + ".join(f"(p.x{j} - f.c{j}) * (p.x{j} - f.c{j})" for j in range(n))
     shift = " + ".join(f"(o{j} - c{j}) * (o{j} - c{j})" for j in range(n))
     means = ", ".join(f"avg(x{j}) AS m{j}" for j in range(n))
@@ -340,7 +340,7 @@ def _fit_cte(positions, set_id: str, points: str | None = None) -> str:
     olds = ", ".join(f"c.c{j} AS o{j}" for j in range(n))
     return (points or _points_at(positions)) + f"""
 , fit(iter, cluster, {cs}, n, sq_shift, done) AS (
-  SELECT 0, cluster, {init}, 0::BIGINT, 0.0::DOUBLE, false
+  SELECT {start_iter}, cluster, {init}, 0::BIGINT, 0.0::DOUBLE, false
   FROM centroid_sets WHERE set_id = '{set_id}'
   UNION ALL
   SELECT iter, cluster, {cs}, n, {shift} AS sq_shift,
@@ -492,3 +492,115 @@ SELECT line_id,
             ELSE [a6::DOUBLE, a5::DOUBLE, a5::DOUBLE] END AS features
 FROM t
 """
+
+
+INCREMENTAL_LABEL_NEW_FILES_SQL = _SAVED + """
+SELECT line_id, cluster FROM lab
+"""
+
+RESUME_FIT_FROM_SAVED_CENTROIDS_SQL = _fit_cte((5, 6), "coordinates_k6_start1", start_iter=3) + """
+SELECT cluster, [c0, c1] AS centroid, iter::INTEGER AS rounds, done AS converged FROM final
+"""
+
+_STANDARDIZED_POINTS = _points_at((5, 6)).replace(
+    "), pts AS (\n  SELECT * FROM u WHERE isfinite(x0) AND isfinite(x1)\n)",
+    """), raw AS (
+  SELECT * FROM u WHERE isfinite(x0) AND isfinite(x1)
+), st AS (
+  SELECT avg(x0) AS m0, stddev_pop(x0) AS s0, avg(x1) AS m1, stddev_pop(x1) AS s1 FROM raw
+), pts AS (
+  SELECT raw.line_id, (raw.x0 - st.m0) / st.s0 AS x0, (raw.x1 - st.m1) / st.s1 AS x1 FROM raw, st
+)""",
+)
+
+CLUSTER_STANDARDIZED_COORDINATES_SQL = _fit_cte(
+    (5, 6),
+    "coordinates_k8_saved",
+    points=_STANDARDIZED_POINTS,
+    init="(centroid[1] - (SELECT m0 FROM st)) / (SELECT s0 FROM st), "
+    "(centroid[2] - (SELECT m1 FROM st)) / (SELECT s1 FROM st)",
+) + """
+SELECT line_id, cluster, x0 AS z_lat, x1 AS z_lon FROM labels
+"""
+
+CLUSTER_PER_COUNTRY_SQL = _points_at((5, 6)) + """
+, cpts AS (SELECT line_id, f[1] AS country, x0 + 0.0 AS x0, x1 + 0.0 AS x1 FROM pts)
+, firsts AS (SELECT country, x0, x1, min(line_id) AS first_id FROM cpts GROUP BY country, x0, x1)
+, start AS (
+  SELECT country, row_number() OVER (PARTITION BY country ORDER BY first_id) AS cluster, x0 AS c0, x1 AS c1
+  FROM firsts QUALIFY cluster <= 3)
+, fit(country, iter, cluster, c0, c1, done) AS (
+  SELECT country, 0, cluster::INTEGER, c0, c1, false FROM start
+  UNION ALL
+  SELECT country, iter, cluster, c0, c1,
+         bool_and((o0 - c0) * (o0 - c0) + (o1 - c1) * (o1 - c1) < 0.1) OVER (PARTITION BY country) AS done
+  FROM (
+    SELECT c.country, c.iter + 1 AS iter, c.cluster, coalesce(a.m0, c.c0) AS c0, coalesce(a.m1, c.c1) AS c1,
+           c.c0 AS o0, c.c1 AS o1
+    FROM fit c LEFT JOIN (
+      SELECT country, cluster, avg(x0) AS m0, avg(x1) AS m1 FROM (
+        SELECT p.line_id, p.country, p.x0, p.x1, f.cluster
+        FROM cpts p JOIN fit f ON p.country = f.country
+        WHERE NOT f.done AND f.iter < 100
+        QUALIFY row_number() OVER (PARTITION BY p.line_id
+          ORDER BY (p.x0 - f.c0) * (p.x0 - f.c0) + (p.x1 - f.c1) * (p.x1 - f.c1), f.cluster) = 1
+      ) GROUP BY country, cluster
+    ) a ON a.country = c.country AND a.cluster = c.cluster
+    WHERE NOT c.done AND c.iter < 100
+  )
+)
+, final AS (SELECT * FROM fit QUALIFY iter = max(iter) OVER (PARTITION BY country))
+, lab AS (
+  SELECT p.country, f.cluster FROM cpts p JOIN final f ON p.country = f.country
+  QUALIFY row_number() OVER (PARTITION BY p.line_id
+    ORDER BY (p.x0 - f.c0) * (p.x0 - f.c0) + (p.x1 - f.c1) * (p.x1 - f.c1), f.cluster) = 1)
+SELECT f.country, f.cluster, [f.c0, f.c1] AS centroid,
+       (SELECT count(*) FROM lab l WHERE l.country = f.country AND l.cluster = f.cluster)::BIGINT AS n_rows,
+       f.iter::INTEGER AS rounds, f.done AS converged
+FROM final f
+"""
+
+# Java Double.valueOf grammar, emulated: decimal and exponent literals with an
+# optional d/D/f/F suffix, hexadecimal floating literals, NaN and Infinity.
+_UPLOAD_FIELDS = """
+WITH s AS (SELECT upload_line_id, string_split(line, ',') AS f FROM upload_lines),
+t AS (
+  SELECT upload_line_id,
+         [regexp_replace(coalesce(f[6], ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+          regexp_replace(coalesce(f[7], ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')] AS a
+  FROM s),
+v AS (
+  SELECT upload_line_id, a,
+    list_transform(a, lambda x: CASE
+      WHEN regexp_full_match(x, '[+-]?(NaN|Infinity)') THEN x::DOUBLE
+      WHEN regexp_full_match(x, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?')
+        THEN regexp_replace(x, '[fFdD]$', '')::DOUBLE
+      WHEN regexp_full_match(x, '[+-]?0[xX]([0-9a-fA-F]*)[.]?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)[fFdD]?')
+           AND regexp_full_match(x, '[+-]?0[xX]([0-9a-fA-F]+[.]?[0-9a-fA-F]*|[.][0-9a-fA-F]+)[pP].*')
+        THEN (CASE WHEN x LIKE '-%' THEN -1.0 ELSE 1.0 END)
+             * (coalesce(try_cast('0x' || regexp_extract(x, '0[xX]([0-9a-fA-F]*)', 1) AS UBIGINT), 0)
+                + coalesce(try_cast('0x' || regexp_extract(x, '[.]([0-9a-fA-F]+)', 1) AS UBIGINT), 0)
+                  / pow(16, length(regexp_extract(x, '[.]([0-9a-fA-F]+)', 1))))
+             * pow(2, regexp_extract(x, '[pP]([+-]?[0-9]+)', 1)::INTEGER)
+    END) AS x
+  FROM t),
+c AS (
+  SELECT upload_line_id,
+    CASE WHEN list_bool_and(list_transform(x, lambda y: y IS NOT NULL AND isfinite(y))) THEN 'usable'
+         WHEN list_bool_or(list_transform(list_zip(a, x), lambda z: z[1] <> '' AND z[2] IS NULL)) THEN 'malformed'
+         ELSE 'incomplete' END AS status,
+    x
+  FROM v)"""
+
+QUARANTINE_UPLOAD_LINES_SQL = _UPLOAD_FIELDS + """
+SELECT upload_line_id, status, CASE WHEN status = 'usable' THEN x END AS features FROM c
+"""
+
+LABEL_UPLOAD_LINES_WITH_MODEL_SQL = _UPLOAD_FIELDS + """
+, m AS (SELECT cluster, centroid FROM centroid_sets WHERE set_id = 'coordinates_k8_saved')
+SELECT upload_line_id, cluster FROM (
+  SELECT c.upload_line_id, m.cluster,
+         (c.x[1] - m.centroid[1]) * (c.x[1] - m.centroid[1]) + (c.x[2] - m.centroid[2]) * (c.x[2] - m.centroid[2]) AS d
+  FROM c, m WHERE c.status = 'usable'
+  QUALIFY row_number() OVER (PARTITION BY c.upload_line_id ORDER BY d, m.cluster) = 1)
+"""
