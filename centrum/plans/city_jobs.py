@@ -225,7 +225,7 @@ def resumable_fit(
     If ``state_dir`` already holds saved rounds (a stopped run), the fit
     continues from the latest one instead of ``start``.
     """
-    latest = _latest_round(spark, state_dir)
+    latest = paths.latest_numbered(spark, state_dir, "round=")
     if latest is not None:
         rounds_done = latest
         start = load_model(spark, f"{state_dir}/round={latest}", k=start.k, dim=start.dim)
@@ -240,18 +240,6 @@ def resumable_fit(
         lloyd.release_points(cached)
 
 
-def _latest_round(spark: SparkSession, state_dir: str) -> int | None:
-    if not paths.exists(spark, state_dir):
-        return None
-    fs, p = paths._fs_and_path(spark, state_dir)
-    rounds = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("round=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            rounds.append(int(name.split("=", 1)[1]))
-    return max(rounds) if rounds else None
-
-
 def resume_fit_from_saved_centroids(
     spark: SparkSession, tables_dir: str, saved_set: str = "coordinates_k6_start1", rounds_done: int = 3,
     state_dir: str | None = None,
@@ -301,7 +289,7 @@ def merge_labels(spark: SparkSession, table_dir: str, new_labels: DataFrame) ->
     next version (``v=<n>``) and returned.  Re-running with the same rows
     yields the same table.
     """
-    current = _latest_version(spark, table_dir)
+    current = paths.latest_numbered(spark, table_dir, "v=")
     if current is None:
         merged = new_labels
         nxt = 0
@@ -313,15 +301,6 @@ def merge_labels(spark: SparkSession, table_dir: str, new_labels: DataFrame) ->
     return spark.read.parquet(f"{table_dir}/v={nxt}")
 
 
-def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    if not paths.exists(spark, table_dir):
-        return None
-    fs, p = paths._fs_and_path(spark, table_dir)
-    vs = [int(st.getPath().getName()[2:]) for st in fs.listStatus(p) if st.getPath().getName().startswith("v=")
-          and fs.exists(st.getPath().suffix("/_SUCCESS"))]
-    return max(vs) if vs else None
-
-
 def incremental_label_new_files(
     spark: SparkSession,
     tables_dir: str,
@@ -343,6 +322,6 @@ def incremental_label_new_files(
     def labels(df):
         return assign_clusters(usable_points(df, COORDINATES, strict=True), model).select("line_id", "cluster")
 
-    if _latest_version(spark, table_dir) is None:
+    if paths.latest_numbered(spark, table_dir, "v=") is None:
         merge_labels(spark, table_dir, labels(lines.where(F.col("arrived_at") < cut)))
     return merge_labels(spark, table_dir, labels(lines.where(F.col("arrived_at") >= cut)))

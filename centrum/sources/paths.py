@@ -67,3 +67,18 @@ def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path equals or lies inside the other."""
     qa, qb = qualify(spark, a) + "/", qualify(spark, b) + "/"
     return qa.startswith(qb) or qb.startswith(qa)
+
+
+def latest_numbered(spark: SparkSession, folder: str, prefix: str, before: int | None = None) -> int | None:
+    """Largest n among complete sub-folders ``<prefix><n>`` (with ``_SUCCESS``), optionally below ``before``."""
+    if not exists(spark, folder):
+        return None
+    fs, p = _fs_and_path(spark, folder)
+    found = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit() and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            n = int(name[len(prefix):])
+            if before is None or n < before:
+                found.append(n)
+    return max(found) if found else None
