@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from centrum.functions.numbers import ParsedFields, split_line
 from centrum.operators.features import line_class, read_delimited, select_features, usable_points
+from centrum.sources import paths
 from centrum.sources.tables import read_table
 
 # Below this estimate a country's distinct count is recomputed exactly.
 EXACT_BELOW = 100
-# Relative standard deviation of the HyperLogLog++ sketch (about 0.5%).
-APPROX_RSD = 0.005
+# Relative standard deviation of the HyperLogLog++ sketch: 1%, so the 5%
+# bound on every group is five standard deviations.
+APPROX_RSD = 0.01
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +144,9 @@ def approx_distinct_points_per_country(spark: SparkSession, tables_dir: str, pos
         F.get(split_line("line"), 0).alias("country"), _normalized(F.col("features")).alias("v")
     )
     est = pts.groupBy("country").agg(F.approx_count_distinct(F.xxhash64("v"), APPROX_RSD).alias("est"))
+    # One row per country: checkpointed so the sketch pass runs once for both uses.
+    paths.shared_dir(spark)
+    est = est.checkpoint(eager=True)
     small = est.where(F.col("est") < EXACT_BELOW).select("country")
     exact = pts.join(small, "country", "left_semi").groupBy("country").agg(
         F.count_distinct("v").alias("exact")
