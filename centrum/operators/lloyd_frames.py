@@ -47,3 +47,17 @@ def convergence_status(step: DataFrame) -> DataFrame:
         F.count_if("settled").cast("int").alias("n_settled"),
         F.count(F.lit(1)).cast("int").alias("k"),
     ).select("n_settled", "k", (F.col("n_settled") == F.col("k")).alias("converged"))
+
+
+def centroid_shift(old: DataFrame, new: DataFrame, epsilon: float = 0.1) -> DataFrame:
+    """Match two ``(cluster, centroid)`` tables by id: ``cluster, sq_shift, settled``.
+
+    One row per old cluster; ``sq_shift`` is null (and ``settled`` false) when
+    the new table lacks the cluster; clusters only in the new table are ignored.
+    """
+    o = old.select("cluster", F.col("centroid").alias("_old"))
+    n = new.select("cluster", F.col("centroid").alias("_new"))
+    shift = F.when(F.col("_new").isNotNull(), sq_dist_arrays(F.col("_old"), F.col("_new")))
+    return o.join(n, "cluster", "left").select(
+        "cluster", shift.alias("sq_shift"), F.coalesce(shift < F.lit(epsilon), F.lit(False)).alias("settled")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from centrum.functions.numbers import split_line
 from centrum.operators import quality
 from centrum.operators.assign import assign_clusters, centroid_distances as distances_to_all, sq_dist_arrays
+from centrum.operators.lloyd_frames import centroid_shift as shift_between
 from centrum.operators.lloyd_frames import cluster_means, convergence_status as status_of, lloyd_step as step_frame
 from centrum.operators.labels import label_text, sort_with_positions
 from centrum.plans.common import COORDINATES, city_points, vector_points
@@ -64,12 +65,9 @@ def centroid_shift(
 ) -> DataFrame:
     """Match two stored sets by cluster id: squared shift and settled flag per old cluster."""
     sets = read_table(spark, tables_dir, "centroid_sets").select("set_id", "cluster", "centroid")
-    old = sets.where(F.col("set_id") == old_set).select("cluster", F.col("centroid").alias("old"))
-    new = sets.where(F.col("set_id") == new_set).select("cluster", F.col("centroid").alias("new"))
-    shift = F.when(F.col("new").isNotNull(), sq_dist_arrays(F.col("old"), F.col("new")))
-    return old.join(new, "cluster", "left").select(
-        "cluster", shift.alias("sq_shift"), F.coalesce(shift < F.lit(epsilon), F.lit(False)).alias("settled")
-    )
+    old = sets.where(F.col("set_id") == old_set)
+    new = sets.where(F.col("set_id") == new_set)
+    return shift_between(old, new, epsilon)
 
 
 def centroid_separation(spark: SparkSession, tables_dir: str, model_set: str = K50) -> DataFrame:
