@@ -30,6 +30,8 @@ from centrum.sources.models import load_centroid_set, load_model, save_model
 from centrum.sources.tables import read_table, table_path
 
 FIT_SCHEMA = "cluster int, centroid array<double>, n_rows bigint, rounds int, converged boolean"
+# Relative difference in within-cluster error below which two fits are tied.
+SSE_TIE = 1e-9
 
 
 def _check_positions(positions: Sequence[int]) -> list[int]:
@@ -211,7 +213,11 @@ def best_of_restarts(
 ) -> DataFrame:
     """Fit from several stored starts, keep (and save) the fit with the least error."""
     fits = _fits_from_sets(spark, tables_dir, list(starts))
-    best = min(fits, key=lambda f: (f[2], f[0].encode("utf-8")))
+    # Fits that reach the same centroids by different paths differ only in
+    # rounding; errors within SSE_TIE of the least count as tied.
+    least = min(f[2] for f in fits)
+    tied = [f for f in fits if f[2] <= least + SSE_TIE * abs(least)]
+    best = min(tied, key=lambda f: f[0].encode("utf-8"))
     save_model(spark, best[1].model, model_path or f"{paths.new_run_dir(spark, 'best_of_restarts')}/model")
     rows = [(s, r.rounds, r.converged, sse, s == best[0]) for s, r, sse, _ in fits]
     return spark.createDataFrame(rows, "start_set string, rounds int, converged boolean, sse double, chosen boolean")

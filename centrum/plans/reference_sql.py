@@ -334,7 +334,7 @@ def _fit_cte(positions, set_id: str, points: str | None = None, start_iter: int
     init = init or ", ".join(f"centroid[{j + 1}]::DOUBLE" for j in range(n))
     dist = " + ".join(f"(p.x{j} - f.c{j}) * (p.x{j} - f.c{j})" for j in range(n))
     shift = " + ".join(f"(o{j} - c{j}) * (o{j} - c{j})" for j in range(n))
-    means = ", ".join(f"avg(x{j}) AS m{j}" for j in range(n))
+    means = ", ".join(f"sum(x{j}) / count(*) AS m{j}" for j in range(n))
     xs = ", ".join(f"p.x{j}" for j in range(n))
     news = ", ".join(f"coalesce(a.m{j}, c.c{j}) AS c{j}" for j in range(n))
     olds = ", ".join(f"c.c{j} AS o{j}" for j in range(n))
@@ -445,7 +445,8 @@ BEST_OF_RESTARTS_SQL = (
     "WITH r AS (\n"
     + "\nUNION ALL\n".join(_sweep_row(f"'coordinates_k6_start{i}'", f"coordinates_k6_start{i}") for i in range(1, 6))
     + "\n)\nSELECT key AS start_set, rounds, converged, sse,\n"
-    "       key = (SELECT key FROM r ORDER BY sse, encode(key) LIMIT 1) AS chosen FROM r"
+    "       key = (SELECT key FROM r WHERE sse <= (SELECT min(sse) FROM r) * (1 + 1e-9)\n"
+    "              ORDER BY encode(key) LIMIT 1) AS chosen FROM r"
 )
 
 
