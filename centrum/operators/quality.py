@@ -8,7 +8,7 @@ row-level answer needs them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centrum.operators.model import CentroidModel
@@ -27,17 +27,11 @@ def cluster_sizes(labeled: DataFrame, model: CentroidModel) -> DataFrame:
     """Every cluster of the model with ``n_rows`` and its ``share`` of all rows."""
     counts = labeled.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
     out = _all_clusters(labeled, model, counts).select("cluster", F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"))
-    total = F.sum("n_rows").over(_whole())
+    # ``out`` has one row per cluster (k rows), so a window over all of it is cheap.
+    total = F.sum("n_rows").over(Window.partitionBy())
     return out.select("cluster", "n_rows", (F.col("n_rows") / total).alias("share"))
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    # k rows only: a window over the whole (tiny) per-cluster table.
-    return Window.partitionBy()
-
-
 def within_cluster_sse(labeled: DataFrame, model: CentroidModel) -> DataFrame:
     stats = labeled.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("s"))
     out = _all_clusters(labeled, model, stats)
@@ -107,8 +101,6 @@ def farthest(labeled: DataFrame, key: str, n: int = 5) -> DataFrame:
     ``row_number() <= n`` lets Spark insert a per-partition group limit before
     the shuffle, so each task sends at most ``n`` rows per cluster.
     """
-    from pyspark.sql import Window
-
     w = Window.partitionBy("cluster").orderBy(F.col("sq_dist").desc(), F.col(key).asc())
     return (
         labeled.select("cluster", key, "sq_dist")
