@@ -12,7 +12,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from centrum.plans.files import cluster_file
+from centrum.plans.files import cluster_file, label_file
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,8 +26,15 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--max-iter", type=int, default=100)
     ap.add_argument("--epsilon", type=float, default=0.1)
     ap.add_argument("--single-file", action="store_true")
+    ap.add_argument("--label-only", action="store_true", help="label INPUT with --start-model without fitting")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("centrum").getOrCreate()
+    if args.label_only:
+        if not args.start_model:
+            ap.error("--label-only needs --start-model")
+        n = label_file(spark, args.input, args.output, args.start_model, args.columns, single_file=args.single_file)
+        print(f"labeled {n} lines with {args.start_model}")
+        return 0
     result = cluster_file(
         spark, args.input, args.output, args.k, args.columns, start_model=args.start_model, seed=args.seed,
         max_iter=args.max_iter, epsilon=args.epsilon, single_file=args.single_file,

@@ -58,3 +58,29 @@ def cluster_file(
     save_model(spark, result.model, model_path)
     write_labeled(label_text(assign_clusters(pts, result.model)), output_path, single_file=single_file)
     return result
+
+
+def label_file(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    model_path: str,
+    positions: Sequence[int],
+    single_file: bool = False,
+) -> int:
+    """Label phase alone: score every usable line of a text file with a saved model.
+
+    The model is validated (ids ``1..k`` once each, one finite dimension equal
+    to the number of positions) before any line is read.  Returns the number
+    of labeled lines written to ``output_path``.
+    """
+    positions = list(positions)
+    if not positions or any(not isinstance(p, int) or isinstance(p, bool) or p < 0 for p in positions):
+        raise ValueError("positions must be one or more non-negative integers")
+    for source in (input_path, model_path):
+        if paths.overlaps(spark, output_path, source):
+            raise ValueError(f"output path {output_path} overlaps {source}")
+    model = load_model(spark, model_path, dim=len(positions))
+    labeled = label_text(assign_clusters(usable_points(read_lines(spark, input_path), positions, strict=True), model))
+    write_labeled(labeled, output_path, single_file=single_file)
+    return spark.read.text(output_path).count()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from centrum.operators.model import CentroidModel
-from centrum.plans.files import cluster_file
+from centrum.plans.files import cluster_file, label_file
 from centrum.sources.models import load_model, save_model
 
 # Eight sample gazetteer lines (country, city, accent city, region, population, latitude, longitude).
@@ -80,3 +80,13 @@ def test_output_sorted_by_bytes_and_rejections(spark, scratch):
     with pytest.raises(PySparkException):
         cluster_file(spark, write(f"{scratch}/in2/bad.txt", "name,x\n1,2\n"), f"{scratch}/out3", 1, [0, 1])
     assert not os.path.exists(f"{scratch}/out3")
+
+
+def test_label_phase_alone_matches_fit_labels(spark, scratch):
+    src = write(f"{scratch}/in/cities.txt", CITIES)
+    save_model(spark, CentroidModel(np.array([1, 2]), np.array([[42.4666667, 1.5], [42.5, 1.5166667]])), f"{scratch}/start")
+    cluster_file(spark, src, f"{scratch}/out", 2, [5, 6], start_model=f"{scratch}/start")
+    n = label_file(spark, src, f"{scratch}/again", f"{scratch}/out-centroids", [5, 6])
+    assert n == 8 and read_parts(f"{scratch}/again") == read_parts(f"{scratch}/out")
+    with pytest.raises(ValueError):
+        label_file(spark, src, f"{scratch}/again2", f"{scratch}/out-centroids", [5])
