@@ -346,29 +346,28 @@ def approx_silhouette(
     cut = {c: max(r["_u"] for r in srows if r["cluster"] == c) for c in ids}
     full = {c: sizes[c] <= sample_per_cluster for c in ids}
 
+    ids_arr = np.array(ids)
+    sample_n = np.array([len(S[c]) for c in ids], dtype=np.float64)
+    size_arr = np.array([sizes[c] for c in ids])
+    cut_arr = np.array([cut[c] for c in ids])
+    full_arr = np.array([full[c] for c in ids])
+
     def kernel(v: pa.Array, cl: pa.Array, u: pa.Array) -> pa.Array:
         X = to_matrix([v], n)
-        cls = cl.to_numpy(zero_copy_only=False)
+        own = np.searchsorted(ids_arr, cl.to_numpy(zero_copy_only=False))
         us = u.to_numpy(zero_copy_only=False)
-        means = np.empty((len(X), len(ids)))
-        for j, c in enumerate(ids):
-            D = np.sqrt(squared_distances(X, S[c]))
-            means[:, j] = D.sum(axis=1)
-        out = np.zeros(len(X))
-        for i in range(len(X)):
-            j_own = ids.index(int(cls[i]))
-            own = S[ids[j_own]]
-            in_sample = full[ids[j_own]] or us[i] <= cut[ids[j_own]]
-            m_own = len(own) - (1 if in_sample else 0)
-            if sizes[ids[j_own]] <= 1 or m_own <= 0:
-                continue
-            a = means[i, j_own] / m_own
-            others = [means[i, j] / len(S[c]) for j, c in enumerate(ids) if j != j_own and len(S[c]) > 0]
-            if not others:
-                continue
-            b = min(others)
-            den = max(a, b)
-            out[i] = 0.0 if den == 0 else (b - a) / den
+        sums = np.column_stack([np.sqrt(squared_distances(X, S[c])).sum(axis=1) for c in ids])
+        rows = np.arange(len(X))
+        in_sample = full_arr[own] | (us <= cut_arr[own])
+        m_own = sample_n[own] - in_sample
+        alone = (size_arr[own] <= 1) | (m_own <= 0)
+        a = sums[rows, own] / np.where(m_own > 0, m_own, 1.0)
+        other = sums / np.where(sample_n > 0, sample_n, 1.0)
+        other[rows, own] = np.inf
+        other[:, sample_n == 0] = np.inf
+        b = other.min(axis=1)
+        den = np.maximum(a, b)
+        out = np.where(alone | ~np.isfinite(b), 0.0, np.where(den == 0, 0.0, (b - a) / np.where(den == 0, 1.0, den)))
         return pa.array(out, pa.float64())
 
     sil = F.arrow_udf(kernel, "double")(F.col("features"), F.col("cluster"), F.col("_u"))
