@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import numpy as np
@@ -33,6 +34,8 @@ from centrum.sources.tables import read_table, table_path
 FIT_SCHEMA = "cluster int, centroid array<double>, n_rows bigint, rounds int, converged boolean"
 # Relative difference in within-cluster error below which two fits are tied.
 SSE_TIE = 1e-9
+# Independent fits over the same cached points that run at the same time.
+CONCURRENT_FITS = 4
 
 
 def _check_positions(positions: Sequence[int]) -> list[int]:
@@ -188,13 +191,16 @@ def _fits_from_sets(spark, tables_dir, set_ids):
     starts = [load_centroid_set(spark, tables_dir, s, dim=2) for s in set_ids]
     k = max(s.k for s in starts)
     cached = lloyd.prepare_points(city_points(spark, tables_dir, COORDINATES, strict=False), 2, k=k)
+    def one(item):
+        set_id, start = item
+        result = lloyd.fit(cached, start)
+        cnt, sse = lloyd.evaluate(cached, result.model)
+        return (set_id, result, float(sse.sum()), int((cnt == 0).sum()))
+
     try:
-        out = []
-        for s, start in zip(set_ids, starts):
-            result = lloyd.fit(cached, start)
-            cnt, sse = lloyd.evaluate(cached, result.model)
-            out.append((s, result, float(sse.sum()), int((cnt == 0).sum())))
-        return out
+        # The fits are independent and share the cached points; a few run at once.
+        with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+            return list(pool.map(one, zip(set_ids, starts)))
     finally:
         lloyd.release_points(cached)
 
