@@ -325,26 +325,33 @@ def _leaf_expr(splits) -> F.Column:
 
 
 def approx_silhouette(
-    spark: SparkSession, tables_dir: str, model_set: str = "vectors_k12", sample_per_cluster: int = 3000, seed: int = 5
+    spark: SparkSession, tables_dir: str, model_set: str = "vectors_k12", sample_per_cluster: int = 4000, seed: int = 5
 ) -> DataFrame:
     """Per-cluster mean silhouette with each point's mean distances to a cluster taken over
-    a seeded sample of at most ``sample_per_cluster`` of its points (all of them when smaller).
+    a seeded sample of about ``sample_per_cluster`` of its points (all of them when smaller).
 
-    The samples (k x m points, bounded) travel with the tasks; each point's
-    distances to them are computed in an Arrow batch kernel.
+    The samples (about k x m points, with a hard bound) travel with the tasks;
+    each point's distances to them are computed in an Arrow batch kernel.
     """
     model = load_centroid_set(spark, tables_dir, model_set)
     n = model.dim
     lab = assign_clusters(vector_points(spark, tables_dir, n), model).select("vector_id", "cluster", "features")
     lab = lab.withColumn("_u", _uniform(seed, F.col("vector_id"), F.col("features")))
-    w = Window.partitionBy("cluster").orderBy("_u", "vector_id")
-    sample = lab.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= sample_per_cluster)
-    srows = sample.select("cluster", "features", "_u").collect()
     sizes = {r["cluster"]: r["n"] for r in lab.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
     ids = sorted(sizes)
-    S = {c: np.array([r["features"] for r in srows if r["cluster"] == c], dtype=np.float64) for c in ids}
-    cut = {c: max(r["_u"] for r in srows if r["cluster"] == c) for c in ids}
+    # Per cluster keep rows whose priority is below m / size: about m rows, all of
+    # them when the cluster is small.  No window, so no cluster meets in one task.
+    rate = F.element_at(
+        F.create_map(*[x for c in ids for x in (F.lit(c), F.lit(min(1.0, sample_per_cluster / sizes[c])))]),
+        F.col("cluster"),
+    )
+    bound = 2 * sample_per_cluster * len(ids) + 1000
+    srows = lab.where(F.col("_u") < rate).select("cluster", "features", "_u").limit(bound + 1).collect()
+    if len(srows) > bound:
+        raise ValueError("silhouette sample far larger than planned")
+    S = {c: np.array([r["features"] for r in srows if r["cluster"] == c], dtype=np.float64).reshape(-1, n) for c in ids}
     full = {c: sizes[c] <= sample_per_cluster for c in ids}
+    cut = {c: (1.0 if full[c] else min(1.0, sample_per_cluster / sizes[c])) for c in ids}
 
     ids_arr = np.array(ids)
     sample_n = np.array([len(S[c]) for c in ids], dtype=np.float64)
@@ -358,7 +365,7 @@ def approx_silhouette(
         us = u.to_numpy(zero_copy_only=False)
         sums = np.column_stack([np.sqrt(squared_distances(X, S[c])).sum(axis=1) for c in ids])
         rows = np.arange(len(X))
-        in_sample = full_arr[own] | (us <= cut_arr[own])
+        in_sample = full_arr[own] | (us < cut_arr[own])
         m_own = sample_n[own] - in_sample
         alone = (size_arr[own] <= 1) | (m_own <= 0)
         a = sums[rows, own] / np.where(m_own > 0, m_own, 1.0)

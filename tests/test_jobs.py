@@ -111,7 +111,7 @@ def exact_silhouette(X, lab):
     return {c: (int(sizes[j]), float(scores[lab == c].mean())) for j, c in enumerate(ids)}
 
 
-@pytest.mark.parametrize("sf, per_cluster", [("sf0.01", 3000), ("sf0.1", 1000)])
+@pytest.mark.parametrize("sf, per_cluster", [("sf0.01", None), ("sf0.1", None), ("sf0.1", 2500)])
 def test_sampled_silhouette_close_to_exact(spark, data_dir, sf, per_cluster):
     tables = f"{data_dir}/{sf}"
     model = load_centroid_set(spark, tables, "vectors_k12")
@@ -119,7 +119,8 @@ def test_sampled_silhouette_close_to_exact(spark, data_dir, sf, per_cluster):
     X = np.array([r.features for r in rows])
     lab = np.argmin(((X[:, None, :] - model.centroids[None, :, :]) ** 2).sum(2), axis=1) + 1
     want = exact_silhouette(X, lab)
-    got = {r.cluster: r for r in variants.approx_silhouette(spark, tables, sample_per_cluster=per_cluster).collect()}
+    kw = {} if per_cluster is None else {"sample_per_cluster": per_cluster}
+    got = {r.cluster: r for r in variants.approx_silhouette(spark, tables, **kw).collect()}
     for c, (n, s_) in want.items():
         assert got[c].n_rows == n
         assert abs(got[c].mean_silhouette - s_) <= 0.02
