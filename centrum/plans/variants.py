@@ -60,15 +60,7 @@ def cluster_per_country(
     )
     pts = pts.persist()
     try:
-        firsts = pts.groupBy("country", (F.col("x") + 0.0).alias("x"), (F.col("y") + 0.0).alias("y")).agg(
-            F.min("line_id").alias("first_id")
-        )
-        w = Window.partitionBy("country").orderBy("first_id")
-        start = firsts.withColumn("cluster", F.row_number().over(w)).where(F.col("cluster") <= k)
-        rows = start.select("country", "cluster", "x", "y").collect()
-        if len(rows) * 2 > MAX_MODEL_CELLS:
-            raise ValueError("too many groups for a per-group model")
-        model = {(r["country"], r["cluster"]): [r["x"], r["y"]] for r in rows}
+        model = _first_distinct_points(spark, pts, k)
         state = {c: {"rounds": 0, "done": False} for c, _ in model}
         for _ in range(max_iter):
             active = [c for c, s in state.items() if not s["done"]]
@@ -105,6 +97,35 @@ def cluster_per_country(
     )
 
 
+def _first_distinct_points(spark, pts: DataFrame, k: int) -> dict:
+    """Per country, its first ``k`` distinct points in line_id order, numbered 1..k.
+
+    One aggregation per rank: the least line_id among lines whose point
+    differs from those already chosen.  Each pass combines map-side, so the
+    shuffle carries about one row per country per task rather than every
+    distinct point.  The chosen points (``k`` per country) are checked
+    against the model bound.
+    """
+    chosen: dict[tuple, list] = {}
+    for rank in range(1, k + 1):
+        cand = pts
+        if chosen:
+            per: dict[str, list] = {}
+            for (c, _), xy in chosen.items():
+                per.setdefault(c, []).append((float(xy[0]), float(xy[1])))
+            prev = spark.createDataFrame(list(per.items()), "country string, m array<struct<px:double, py:double>>")
+            seen = F.exists("m", lambda q: (q["px"] == F.col("x") + 0.0) & (q["py"] == F.col("y") + 0.0))
+            cand = pts.join(F.broadcast(prev), "country", "left").where(F.col("m").isNull() | ~seen)
+        best = cand.groupBy("country").agg(F.min(F.struct("line_id", "x", "y")).alias("b")).collect()
+        if not best:
+            break
+        if (len(chosen) + len(best)) * 2 > MAX_MODEL_CELLS:
+            raise ValueError("too many groups for a per-group model")
+        for r in best:
+            chosen[(r["country"], rank)] = [r["b"]["x"] + 0.0, r["b"]["y"] + 0.0]
+    return chosen
+
+
 def _packed_model(spark, model, countries=None):
     rows = {}
     for (c, cl), xy in model.items():
