@@ -1,4 +1,3 @@
-import os
 
 import duckdb
 import numpy as np
