@@ -120,3 +120,44 @@ def test_stream_dedup_keeps_first_delivery(spark, scratch):
     _land(landing, "d2", rows[2:])
     out = jobs.dedup_redelivered_lines(spark, landing, f"{scratch}/out", f"{scratch}/ckpt")
     assert sorted((r.line_id, r.line_no, r.line) for r in out.collect()) == [(1, 1, "a"), (2, 2, "a")]
+
+
+def test_hourly_counts_survive_restart_without_double_counting(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, 10, 5, tzinfo=dt.timezone.utc)
+    # Made-up deliveries for the test: two in the same hour, one an hour later.
+    def rows(first_id, arrived, n, lat):
+        return [dict(line_id=first_id + i, file_name=f"f{first_id}.csv", line_no=i, exported_at=t0, arrived_at=arrived,
+                     line=f"qa,c,C,01,,{lat},1") for i in range(n)]
+
+    model = CentroidModel(np.array([1, 2]), np.array([[0.0, 1.0], [50.0, 1.0]]))
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(landing, "d1", rows(100, t0, 3, 1.0))
+    jobs.cluster_counts_by_arrival_hour(spark, landing, model, out, ckpt)
+    _land(landing, "d2", rows(200, t0 + dt.timedelta(minutes=20), 2, 49.0))
+    _land(landing, "d3", rows(300, t0 + dt.timedelta(hours=1), 4, 1.0))
+    res = jobs.cluster_counts_by_arrival_hour(spark, landing, model, out, ckpt)
+    jobs.cluster_counts_by_arrival_hour(spark, landing, model, out, ckpt)
+    got = sorted((r.window_start.hour, r.cluster, r.n_rows) for r in res.collect())
+    assert got == [(10, 1, 3), (10, 2, 2), (11, 1, 4)]
+
+
+def test_minibatch_model_resumes_from_saved_state(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up deliveries for the test.
+    d1 = [dict(line_id=i, file_name="a.csv", line_no=i, exported_at=t0, arrived_at=t0, line=f"qa,c,C,01,,{x},0")
+          for i, x in enumerate([1.0, 3.0, 10.0])]
+    d2 = [dict(line_id=10 + i, file_name="b.csv", line_no=i, exported_at=t0, arrived_at=t0 + dt.timedelta(hours=1),
+               line=f"qa,c,C,01,,{x},0") for i, x in enumerate([5.0, 12.0])]
+    start = CentroidModel(np.array([1, 2]), np.array([[0.0, 0.0], [9.0, 0.0]]))
+    landing, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
+    _land(landing, "d1", d1)
+    first = {r.cluster: (r.centroid, r.weight) for r in jobs.minibatch_centroids(spark, landing, start, state, ckpt).collect()}
+    assert first == {1: ([2.0, 0.0], 2), 2: ([10.0, 0.0], 1)}
+    _land(landing, "d2", d2)
+    second = {r.cluster: (r.centroid, r.weight) for r in jobs.minibatch_centroids(spark, landing, start, state, ckpt).collect()}
+    # 5 is nearer 2 than 10: cluster 1 now averages 1, 3, 5; cluster 2 averages 10, 12.
+    assert second == {1: ([3.0, 0.0], 3), 2: ([11.0, 0.0], 2)}
