@@ -161,3 +161,15 @@ def test_minibatch_model_resumes_from_saved_state(spark, scratch):
     second = {r.cluster: (r.centroid, r.weight) for r in jobs.minibatch_centroids(spark, landing, start, state, ckpt).collect()}
     # 5 is nearer 2 than 10: cluster 1 now averages 1, 3, 5; cluster 2 averages 10, 12.
     assert second == {1: ([3.0, 0.0], 3), 2: ([11.0, 0.0], 2)}
+
+
+def test_sample_reaches_every_subset_across_seeds(spark):
+    rows = [(i, [float(i % 4), 0.0]) for i in range(40)]  # 4 distinct points, each repeated
+    df = spark.createDataFrame(rows, "id long, features array<double>").cache()
+    seen = {}
+    for seed in range(40):
+        picked = frozenset(x[0] for x in sample_centroids(df, 2, seed, 2).centroids.tolist())
+        assert len(picked) == 2
+        seen[picked] = seen.get(picked, 0) + 1
+    df.unpersist()
+    assert len(seen) == 6  # every 2-subset of the 4 points occurs
