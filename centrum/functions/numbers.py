@@ -95,10 +95,6 @@ class ParsedFields:
         """Some selected field is non-empty text outside the number grammar."""
         return _any([p & ~n for p, n in zip(self.present, self.number)])
 
-    @property
-    def all_finite(self) -> Column:
-        return self.usable
-
     def features(self) -> Column:
         """array<double> of the selected values, in the given order."""
         return F.array(*self.value)

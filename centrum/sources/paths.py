@@ -1,4 +1,4 @@
-"""File-system helpers for outputs: run folders, overlap checks, cleanup.
+"""File-system helpers for outputs: run folders, overlap checks, versioned folders.
 
 Paths go through Hadoop's ``FileSystem`` so they work the same on a local
 disk, HDFS or an object store.  Scratch output goes under the shared folder
@@ -33,19 +33,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
-    return bool(fs.rename(s, d))
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     d = spark.conf.get("spark.checkpoint.dir", None)
