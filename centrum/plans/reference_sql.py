@@ -328,7 +328,10 @@ WITH RECURSIVE s AS (
 )"""
 
 
-def _fit_cte(positions, set_id: str, points: str | None = None, start_iter: int = 0, init: str | None = None) -> str:
+def _fit_cte(
+    positions, set_id: str, points: str | None = None, start_iter: int = 0, init: str | None = None,
+    start_rows: str | None = None,
+) -> str:
     n = len(positions)
     cs = ", ".join(f"c{j}" for j in range(n))
     init = init or ", ".join(f"centroid[{j + 1}]::DOUBLE" for j in range(n))
@@ -341,7 +344,7 @@ def _fit_cte(positions, set_id: str, points: str | None = None, start_iter: int
     return (points or _points_at(positions)) + f"""
 , fit(iter, cluster, {cs}, n, sq_shift, done) AS (
   SELECT {start_iter}, cluster, {init}, 0::BIGINT, 0.0::DOUBLE, false
-  FROM centroid_sets WHERE set_id = '{set_id}'
+  FROM {start_rows or f"centroid_sets WHERE set_id = '{set_id}'"}
   UNION ALL
   SELECT iter, cluster, {cs}, n, {shift} AS sq_shift,
          bool_and({shift} < 0.1) OVER () AS done
@@ -605,3 +608,25 @@ SELECT upload_line_id, cluster FROM (
   FROM c, m WHERE c.status = 'usable'
   QUALIFY row_number() OVER (PARTITION BY c.upload_line_id ORDER BY d, m.cluster) = 1)
 """
+
+
+def _embedding_points(dim: int = 64) -> str:
+    xs = ", ".join(f"embedding[{j + 1}]::DOUBLE AS x{j}" for j in range(dim))
+    return f"""
+WITH RECURSIVE pts AS (
+  SELECT vec_id AS line_id, vec_id, {xs}
+  FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = {dim}
+    AND list_bool_and(list_transform(embedding, lambda v: v IS NOT NULL AND isfinite(v)))
+), firsts AS (
+  SELECT list_value({", ".join(f"x{j} + 0.0" for j in range(dim))}) AS v, min(vec_id) AS first_id
+  FROM pts GROUP BY v
+), start AS (
+  SELECT row_number() OVER (ORDER BY first_id)::INTEGER AS cluster, v AS centroid FROM firsts
+  QUALIFY cluster <= 10
+)"""
+
+
+CLUSTER_EMBEDDINGS_SQL = _fit_cte(tuple(range(64)), "", points=_embedding_points(), start_rows="start") + """
+SELECT vec_id, cluster FROM labels
+"""

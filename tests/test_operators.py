@@ -7,7 +7,7 @@ import pytest
 
 from centrum.operators.labels import label_text, sort_with_positions, write_labeled
 from centrum.operators.model import CentroidModel
-from centrum.operators.sampling import sample_centroids
+from centrum.operators.sampling import first_distinct, sample_centroids
 from centrum.plans.uploads import classify_uploads
 from centrum.sources import paths
 from centrum.sources.models import check_model_rows, load_model, save_model
@@ -173,3 +173,13 @@ def test_sample_reaches_every_subset_across_seeds(spark):
         seen[picked] = seen.get(picked, 0) + 1
     df.unpersist()
     assert len(seen) == 6  # every 2-subset of the 4 points occurs
+
+
+def test_first_distinct_points_in_order_even_when_repeats_crowd_the_top(spark):
+    rows = [(i, [7.0, 7.0]) for i in range(300)] + [(300, [1.0, 2.0]), (301, [-0.0, 5.0]), (302, [7.0, 7.0])]
+    df = spark.createDataFrame(rows, "id long, features array<double>")
+    m = first_distinct(df, 3, "id", 2)  # 300 copies exceed the top-m bound, so the aggregation path runs
+    assert m.centroids.tolist() == [[7.0, 7.0], [1.0, 2.0], [0.0, 5.0]]
+    assert first_distinct(df, 2, "id", 2).centroids.tolist() == [[7.0, 7.0], [1.0, 2.0]]
+    with pytest.raises(ValueError):
+        first_distinct(df, 4, "id", 2)
