@@ -337,7 +337,7 @@ def _fit_cte(
     init = init or ", ".join(f"centroid[{j + 1}]::DOUBLE" for j in range(n))
     dist = " + ".join(f"(p.x{j} - f.c{j}) * (p.x{j} - f.c{j})" for j in range(n))
     shift = " + ".join(f"(o{j} - c{j}) * (o{j} - c{j})" for j in range(n))
-    means = ", ".join(f"sum(x{j}) / count(*) AS m{j}" for j in range(n))
+    means = ", ".join(f"fsum(x{j}) / count(*) AS m{j}" for j in range(n))
     xs = ", ".join(f"p.x{j}" for j in range(n))
     news = ", ".join(f"coalesce(a.m{j}, c.c{j}) AS c{j}" for j in range(n))
     olds = ", ".join(f"c.c{j} AS o{j}" for j in range(n))
