@@ -1,3 +1,5 @@
+import os
+
 import duckdb
 import numpy as np
 import pytest
@@ -121,3 +123,21 @@ def test_sampled_silhouette_close_to_exact(spark, data_dir, sf, per_cluster):
     for c, (n, s_) in want.items():
         assert got[c].n_rows == n
         assert abs(got[c].mean_silhouette - s_) <= 0.02
+
+
+def test_request_queue_outcomes(spark, small, scratch):
+    from centrum.plans import requests
+
+    root = f"{scratch}/outputs"
+    report = {r.request_id: r for r in requests.run_requested_jobs(spark, small, output_root=root).collect()}
+    checks = {r.request_id: r for r in requests.validate_job_arguments(spark, small).collect()}
+    assert set(report) == set(checks)
+    for rid, r in report.items():
+        if not checks[rid].valid:
+            assert r.status == "rejected" and r.reason == checks[rid].reason
+        elif r.status == "done":
+            assert r.rounds >= 1 and r.n_rows > 0
+            assert os.path.exists(f"{r.output}/_SUCCESS") and os.path.exists(f"{r.output}-centroids/_SUCCESS")
+        else:
+            assert r.status == "failed" and r.reason and r.output is None
+    assert any(r.status == "done" for r in report.values())
