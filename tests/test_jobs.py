@@ -141,3 +141,19 @@ def test_request_queue_outcomes(spark, small, scratch):
         else:
             assert r.status == "failed" and r.reason and r.output is None
     assert any(r.status == "done" for r in report.values())
+
+
+def test_upload_jobs_write_clean_and_quarantine_tables(spark, small, scratch):
+    from centrum.plans import uploads
+
+    result = uploads.quarantine_upload_lines(
+        spark, small, clean_path=f"{scratch}/clean", quarantine_path=f"{scratch}/quarantine")
+    rows = result.collect()
+    clean = spark.read.parquet(f"{scratch}/clean").collect()
+    held = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert len(clean) + len(held) == len(rows) == spark.read.parquet(f"{small}/upload_lines.parquet").count()
+    assert {r.status for r in clean} == {"usable"} and all(r.features for r in clean)
+    assert {r.status for r in held} <= {"malformed", "incomplete"} and all(r.features is None for r in held)
+    labeled = uploads.label_upload_lines_with_model(spark, small, quarantine_path=f"{scratch}/q2").collect()
+    assert len(labeled) == len(clean)
+    assert spark.read.parquet(f"{scratch}/q2").count() == len(held)
