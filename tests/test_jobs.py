@@ -157,3 +157,18 @@ def test_upload_jobs_write_clean_and_quarantine_tables(spark, small, scratch):
     labeled = uploads.label_upload_lines_with_model(spark, small, quarantine_path=f"{scratch}/q2").collect()
     assert len(labeled) == len(clean)
     assert spark.read.parquet(f"{scratch}/q2").count() == len(held)
+
+
+def test_vector_fit_sets_aside_wrong_lengths_and_saves_model(spark, data_dir, scratch):
+    from centrum.plans import vectors
+
+    odd = f"{data_dir}/odd"
+    out = vectors.cluster_point_vectors(spark, odd, model_path=f"{scratch}/model", set_aside_path=f"{scratch}/aside")
+    labeled = out.count()
+    aside = spark.read.parquet(f"{scratch}/aside")
+    raw = spark.read.parquet(f"{odd}/point_vectors.parquet")
+    want_aside = raw.where("features is not null and size(features) != 8").count()
+    assert aside.count() == want_aside > 0
+    assert labeled == vector_points(spark, odd, 8).count()
+    assert spark.read.parquet(f"{scratch}/model").count() == 12
+    assert out.fit_result.rounds >= 1
