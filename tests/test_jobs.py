@@ -172,3 +172,12 @@ def test_vector_fit_sets_aside_wrong_lengths_and_saves_model(spark, data_dir, sc
     assert labeled == vector_points(spark, odd, 8).count()
     assert spark.read.parquet(f"{scratch}/model").count() == 12
     assert out.fit_result.rounds >= 1
+
+
+def test_fit_saves_model_replacing_the_previous_one(spark, small, scratch):
+    path = f"{scratch}/model"
+    first = city_jobs.fit_city_model(spark, small, start_set="coordinates_k6_start1", model_path=path).collect()
+    assert spark.read.parquet(path).count() == len(first) == 6
+    second = {r.cluster: r.centroid for r in city_jobs.fit_city_model(spark, small, model_path=path).collect()}
+    saved = {r.cluster: r.centroid for r in spark.read.parquet(path).collect()}
+    assert saved == second and len(saved) == 50
