@@ -1,0 +1 @@
+"""Column expressions for parsing delimited fields, and the vectorised nearest-centroid kernels."""

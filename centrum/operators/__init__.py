@@ -1,0 +1,2 @@
+"""DataFrame operators: feature selection, sampling, assignment, centroid update, the Lloyd loop,
+labeled output and quality measures."""

@@ -1,0 +1 @@
+"""Whole jobs over the input tables, each ``fn(spark, tables_dir, ...)`` returning a DataFrame."""
