@@ -96,6 +96,9 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
     ).where(F.col("n_deliveries") >= 2)
+    # One row per redelivered file, used three times below: computed once.
+    paths.shared_dir(spark)
+    per_file = per_file.checkpoint(eager=True)
     redelivered = rows.join(per_file.select("file_name", "n_deliveries"), "file_name", "left_semi")
     mult = redelivered.groupBy("file_name", "arrived_at", "line_no", "line").agg(F.count(F.lit(1)).alias("m"))
     per_line = mult.groupBy("file_name", "line_no", "line").agg(
