@@ -90,3 +90,20 @@ def test_label_phase_alone_matches_fit_labels(spark, scratch):
     assert n == 8 and read_parts(f"{scratch}/again") == read_parts(f"{scratch}/out")
     with pytest.raises(ValueError):
         label_file(spark, src, f"{scratch}/again2", f"{scratch}/out-centroids", [5])
+
+
+def test_command_line_clusters_a_text_file(scratch):
+    import subprocess
+    import sys
+
+    src = write(f"{scratch}/in/small.txt", "9,x\n10,x\n10,x\n")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    done = subprocess.run(
+        [sys.executable, "-m", "centrum", src, f"{scratch}/out", "1", "0", "--single-file"],
+        cwd=scratch, env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "converged" in done.stdout
+    assert read_parts(f"{scratch}/out") == ["10,x,1", "10,x,1", "9,x,1"]
+    assert os.path.exists(f"{scratch}/out-centroids/_SUCCESS")
