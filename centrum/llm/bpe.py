@@ -15,8 +15,10 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from itertools import accumulate, chain
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
@@ -33,27 +35,23 @@ MAX_REMEMBERED, PER_QUERY, TOKENS_PER_QUERY = 300_000, 20_000, 500_000
 CHARS_AT_ONCE = 1_000_000
 
 MERGE = """
-WITH RECURSIVE t(piece, step, pos, token) AS (
-    SELECT piece, 0, pos, token FROM start
+WITH RECURSIVE t(piece, ids) AS (
+    SELECT piece, list(token ORDER BY pos) FROM start GROUP BY piece
     UNION ALL
     (
         WITH pairs AS (
-            SELECT piece, step, pos, token, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos
-            FROM t WINDOW w AS (PARTITION BY piece ORDER BY pos)
+            SELECT piece, ids, unnest(ids[:-2]) AS l, unnest(ids[2:]) AS r, unnest(range(1, len(ids))) AS pos
+            FROM t WHERE len(ids) > 1
         ),
         best AS (
-            SELECT piece, min(struct_pack(merged := m.merged, pos := p.pos, gone := p.next_pos)) AS b
-            FROM pairs p JOIN merges m ON m.l = p.token AND m.r = p.next_token
+            SELECT piece, any_value(ids) AS ids, min(struct_pack(merged := m.merged, pos := p.pos)) AS b
+            FROM pairs p JOIN merges m ON m.l = p.l AND m.r = p.r
             GROUP BY piece
         )
-        SELECT p.piece, p.step + 1, p.pos, CASE WHEN p.pos = b.b.pos THEN b.b.merged ELSE p.token END
-        FROM pairs p JOIN best b ON b.piece = p.piece
-        WHERE p.pos <> b.b.gone
+        SELECT piece, ids[:b.pos - 1] || [b.merged] || ids[b.pos + 2:] FROM best
     )
 )
-SELECT piece, list(token ORDER BY pos) AS ids
-FROM t JOIN (SELECT piece, max(step) AS step FROM t GROUP BY piece) last USING (piece, step)
-GROUP BY piece
+SELECT piece, arg_min(ids, len(ids)) AS ids FROM t GROUP BY piece
 """
 DECODE = "SELECT text, string_agg(piece, '' ORDER BY pos) AS decoded FROM tokens JOIN vocabulary USING (token) GROUP BY text"
 
@@ -88,7 +86,7 @@ def _encoder(shared, pattern: str):
     import regex
 
     split = regex.compile(pattern)
-    task = SimpleNamespace(db=None, single={}, library=None)
+    task = SimpleNamespace(db=None, single=None, library=None)
     known: dict[str, list[int]] = {}
 
     def learn(pieces: list[str]) -> None:
@@ -106,16 +104,19 @@ def _encoder(shared, pattern: str):
             known[p] = task.library.encode_ordinary(p)
         for at in range(0, len(short), PER_QUERY):
             part = short[at : at + PER_QUERY]
-            rows = [(i, pos, task.single[b]) for i, (_, data) in enumerate(part) for pos, b in enumerate(data)]
-            piece, pos, token = (pa.array(c, pa.int32()) for c in zip(*rows, strict=True))
-            task.db.register("start", pa.table({"piece": piece, "pos": pos, "token": token}))
+            symbols = np.frombuffer(b"".join(data for _, data in part), np.uint8)
+            piece = np.repeat(np.arange(len(part)), [len(data) for _, data in part])
+            task.db.register("start", pa.table({"piece": piece, "pos": np.arange(len(symbols)), "token": task.single[symbols]}))
             for i, ids in task.db.execute(MERGE).fetchall():
                 known[part[i][0]] = ids
             task.db.unregister("start")
 
     def encode(texts: pa.Array) -> pa.Array:
         if task.db is None:
-            task.db, task.single = _database(shared.value), {t[0]: i for i, t in enumerate(shared.value) if len(t) == 1}
+            task.db, task.single = _database(shared.value), np.zeros(256, np.int32)
+            for i, t in enumerate(shared.value):
+                if len(t) == 1:
+                    task.single[t[0]] = i
         values, sizes = [], []
         for group in _groups(texts.to_pylist()):
             pieces = [split.findall(t) for t in group]
@@ -124,22 +125,15 @@ def _encoder(shared, pattern: str):
             if new := {p for ps in pieces for p in ps} - known.keys():
                 learn(sorted(new))
             for ps in pieces:
-                ids = [i for p in ps for i in known[p]]
+                ids = list(chain.from_iterable(map(known.__getitem__, ps)))
                 sizes.append(len(ids))
                 values.append(pa.array(ids, pa.int32()))
-        ends = pa.array([0, *_running(sizes)], pa.int32())
+        ends = pa.array([0, *accumulate(sizes)], pa.int32())
         return pa.ListArray.from_arrays(ends, pa.concat_arrays(values) if values else pa.array([], pa.int32()))
 
     return encode
 
 
-def _running(sizes: list[int]) -> Iterator[int]:
-    total = 0
-    for n in sizes:
-        total += n
-        yield total
-
-
 def _groups(texts: list[str | None]) -> Iterator[list[str]]:
     """Consecutive texts of about ``CHARS_AT_ONCE`` characters together; null counts as empty."""
     group, size = [], 0
