@@ -134,16 +134,17 @@ def _scorer(shared):
     return score
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1); columns of these names are replaced.
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", out: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with the two columns ``out``: the language and its score (0 to 1); columns of these names are replaced.
 
     A null text, or one without a letter, gets ``und`` and score 0.  Ties go to
     the language that comes first in alphabetical order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    score = F.arrow_udf(_scorer(shared), "lang_pred string, score double")
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.select(*rest, score(F.col(f"`{text}`")).alias("_language")).select(*rest, "_language.lang_pred", "_language.score")
+    found = F.arrow_udf(_scorer(shared), "lang_pred string, score double")(F.col(f"`{text}`"))
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in out]
+    rows = docs.select(F.struct(*rest).alias("rest"), found.alias("found"))
+    return rows.select("rest.*", F.col("found.lang_pred").alias(out[0]), F.col("found.score").alias(out[1]))
 
 
 def identify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

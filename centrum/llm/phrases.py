@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm.shards import key_grams, recurring, shard, window_keys
+from centrum.llm.shards import key_grams, recurring, rewrite, shard, window_keys
 from centrum.llm.windows import Words, groups, range_hashes, words
 from centrum.sources.paths import new_run_dir
 from centrum.sources.tables import read_table
@@ -92,11 +92,11 @@ def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
     kept = [data[a : max(b - 1, a)].decode() for a, b in zip(left[:-1].tolist(), left[1:].tolist(), strict=True)]
     n_kept = np.concatenate([[0], np.cumsum(keep)])[begin]
     n_words = np.diff(begin)
-    return pa.table({"id": ids, "n_words": n_words, "n_removed": n_words - np.diff(n_kept), "kept": kept})
+    return pa.table({"n_words": n_words, "n_removed": n_words - np.diff(n_kept), "kept": kept})
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_words, n_removed, kept) of every row, without passages that occur earlier.
+    """``docs`` with n_words, n_removed and ``kept`` in place of its text: what is left without passages that occur earlier.
 
     A word goes when a window of 20 consecutive words that covers it also
     starts earlier: in a document with a smaller key, or before in the same
@@ -104,9 +104,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     words; rows with one key don't count as earlier than each other.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
-    sharded = shard(docs, key, text)
+    sharded = shard(docs, key, text, ("n_words", "n_removed", "kept"))
     keys = recurring(sharded, _keys, across=False)
-    windows = sharded.groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(_nominate, "hash long, shard int, id long, start int")
+    windows = sharded.drop("rest").groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(_nominate, "hash long, shard int, id long, start int")
     windows.write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
 
@@ -114,11 +114,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     confirmed = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last").select("hash", "first")
     passages = windows.join(confirmed, "hash").groupBy("shard", "hash").agg(F.min(place).alias("here"), F.first("first").alias("first"))
     passages = passages.select("shard", F.col("here.id").alias("here_id"), F.col("here.start").alias("here_start"), F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
-    rows = sharded.groupBy("shard").cogroup(passages.groupBy("shard")).applyInArrow(_remove, "id long, n_words long, n_removed long, kept string")
-    return rows.select(F.nullif("id", F.lit(-(2**63))).alias(key), "n_words", "n_removed", "kept")
+    return rewrite(sharded, passages, _remove, "n_words long, n_removed long, kept string")
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document: doc_id, n_words, n_removed, kept_sha256."""
-    rows = remove_repeats(read_table(spark, tables_dir, "documents"))
+    rows = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from centrum.llm.windows import BYTES_AT_ONCE
 
@@ -23,12 +24,30 @@ from centrum.llm.windows import BYTES_AT_ONCE
 KEY_BITS = np.uint64((1 << 42) - 1)
 
 
-def shard(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(shard, id, text) with texts dealt evenly; null ids come before all others, null texts are empty."""
+def shard(docs: DataFrame, key: str, text: str, replaced: tuple[str, ...] = ()) -> DataFrame:
+    """(shard, id, text, rest) with texts dealt evenly; null ids come before all others, null texts are empty.
+
+    ``rest`` holds the other columns, without those named in ``replaced``.
+    """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(1, -(-size // BYTES_AT_ONCE))
     number = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
-    return docs.select(F.pmod(F.xxhash64(number), F.lit(shards)).cast("int").alias("shard"), number.alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text and c not in replaced])
+    return docs.select(F.pmod(F.xxhash64(number), F.lit(shards)).cast("int").alias("shard"), number.alias("id"), F.coalesce(text, F.lit("")).alias("text"), rest.alias("rest"))
+
+
+def rewrite(sharded: DataFrame, other: DataFrame, change: Callable[[pa.Table, pa.Table], pa.Table], added: str) -> DataFrame:
+    """Each shard's documents changed with the help of its rows in ``other``: the columns in ``rest`` and those in ``added``.
+
+    ``change`` returns one row per document, in the given order.
+    """
+
+    def whole(docs: pa.Table, found: pa.Table) -> pa.Table:
+        return change(docs, found).add_column(0, "rest", docs.column("rest"))
+
+    schema = StructType([sharded.schema["rest"], *StructType.fromDDL(added)])
+    rows = sharded.groupBy("shard").cogroup(other.groupBy("shard")).applyInArrow(whole, schema)
+    return rows.select("rest.*", *schema.names[1:])
 
 
 def _slide(x: np.ndarray, reach: int, choose: np.ufunc) -> np.ndarray:
@@ -75,7 +94,7 @@ def recurring(sharded: DataFrame, keys_of: Callable[[pa.Array], Iterator[tuple[i
                 own = at + text[begins]
                 yield pa.RecordBatch.from_pydict({"key": key[begins].view(np.int64), "id": ids[own], "shard": shards[own], "again": times > 1})
 
-    named = sharded.mapInArrow(name, "key long, id long, shard int, again boolean")
+    named = sharded.select("shard", "id", "text").mapInArrow(name, "key long, id long, shard int, again boolean")
     group = Window.partitionBy("key")
     seen = named.select("*", F.min("id").over(group).alias("lo"), F.max("id").over(group).alias("hi"))
     several = F.col("lo") < F.col("hi")

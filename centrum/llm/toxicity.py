@@ -175,15 +175,15 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxici
     return model
 
 
-def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on); columns of these names are replaced.
+def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.3, out: tuple[str, str] = ("score", "predicted")) -> DataFrame:
+    """``docs`` with the two columns ``out``: a score from 0 to 1, and 1 where it reaches ``threshold``.
 
-    A null or empty text has no clause and gets the lowest score.
+    Columns of these names are replaced.  A null or empty text has no clause
+    and gets the lowest score.
     """
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("score", "predicted")]
-    score = 1 / (1 + F.exp(-(F.lit(model.slope) * F.log1p("_weight") + F.lit(model.offset))))
-    weighed = docs.select(*rest, _weighed(docs, model, text).alias("_weight"))
-    return weighed.select(*rest, score.alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    score, predicted = out
+    weight = F.log1p(_weighed(docs, model, text))
+    return docs.withColumn(score, 1 / (1 + F.exp(-(F.lit(model.slope) * weight + F.lit(model.offset))))).withColumn(predicted, (F.col(score) >= threshold).cast("int"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> DataFrame:
