@@ -77,7 +77,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", max_docs: i
         words.unpersist()
 
     def scores(by_lang) -> np.ndarray:
-        table = np.array([[d.get(x, 0) for x in languages] for d in map(dict, by_lang)], dtype=float).reshape(-1, len(languages))
+        table = np.array([[d.get(x, 0) for x in languages] for d in map(dict, by_lang)], dtype=float).reshape(len(by_lang), len(languages))
         return np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table) + 1.0))
 
     return LanguageModel(languages, {w: i for i, w in enumerate(by_word["word"])}, {g: i for i, g in enumerate(by_gram["gram"])}, scores(by_word["by_lang"]), scores(by_gram["by_lang"]))
