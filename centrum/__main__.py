@@ -27,8 +27,11 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--epsilon", type=float, default=0.1)
     ap.add_argument("--single-file", action="store_true")
     ap.add_argument("--label-only", action="store_true", help="label INPUT with --start-model without fitting")
+    ap.add_argument("--rounds", metavar="DIR", help="save the centroids here every round; a stopped job continues from them")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("centrum").getOrCreate()
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(args.output.rstrip("/") + "-work")
     if args.label_only:
         if not args.start_model:
             ap.error("--label-only needs --start-model")
@@ -38,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     result = cluster_file(
         spark, args.input, args.output, args.k, args.columns, start_model=args.start_model, seed=args.seed,
         max_iter=args.max_iter, epsilon=args.epsilon, single_file=args.single_file,
+        rounds_dir=args.rounds,
+        on_round=lambda now: print(f"round {now.rounds}: largest squared shift {now.shifts.max():.6g}", flush=True),
     )
     state = "converged" if result.converged else "stopped unconverged"
     print(f"{state} after {result.rounds} rounds; model in {args.output}-centroids")

@@ -25,7 +25,7 @@ TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 # optional type suffix, a hexadecimal floating literal, NaN or Infinity.
 NUMBER_PATTERN = (
     r"^[+-]?(NaN|Infinity|(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
-    r"|0[xX]([0-9a-fA-F]+[.]?[0-9a-fA-F]*|[.][0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)$"
+    r"|0[xX]([0-9a-fA-F]+[.]?[0-9a-fA-F]*|[.][0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)\z"
 )
 
 INFINITY = float("inf")

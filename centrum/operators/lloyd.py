@@ -51,7 +51,8 @@ def prepare_points(points: DataFrame, dim: int, features: str = FEATURES, k: int
     spread out (round-robin) so every core takes part.  After caching, when a
     round's work (rows x k x dim) is small the cached partitions are
     coalesced (no shuffle) so a round is not dominated by task start-up.
-    Large inputs keep their scan partitioning and are never shuffled.
+    Large inputs keep their scan partitioning, however many cores there are
+    at the start, and are never shuffled.
     Release with :func:`release_points`.
     """
     cols = feature_columns(dim)
@@ -65,7 +66,7 @@ def prepare_points(points: DataFrame, dim: int, features: str = FEATURES, k: int
     if rows == 0:
         base.unpersist()
         raise ValueError("no usable rows to fit")
-    target = max(1, min(parallelism, -(-rows * k * dim // CELLS_PER_TASK)))
+    target = max(1, -(-rows * k * dim // CELLS_PER_TASK))
     out = base.coalesce(target) if target < base.rdd.getNumPartitions() else base
     out._centrum_cached = base
     return out
@@ -75,16 +76,16 @@ def release_points(points: DataFrame) -> None:
     getattr(points, "_centrum_cached", points).unpersist()
 
 
-# Partial-sum rows (partitions x k) collected straight to the driver per round;
+# Values (partitions x k x columns) collected straight to the driver per round;
 # above this the partials are first combined by a Spark aggregation.
-MAX_DIRECT_PARTIALS = 100_000
+MAX_DIRECT_VALUES = 500_000
 
 
 def round_stats(points: DataFrame, model: CentroidModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts, squared errors and coordinate sums per cluster for one assignment pass.
 
     ``points`` is the output of :func:`prepare_points`.  Each partition
-    yields at most ``k`` partial rows; when ``partitions * k`` is small they
+    yields at most ``k`` partial rows; when they hold few values they
     are summed on the driver, otherwise by a ``groupBy(cluster)`` so the
     driver still receives only ``k`` rows.  Arrays align with
     ``model.clusters``.
@@ -92,7 +93,7 @@ def round_stats(points: DataFrame, model: CentroidModel) -> tuple[np.ndarray, np
     n = model.dim
     cols = feature_columns(n)
     parts = points.select(*cols).mapInArrow(partial_stats(model, cols), stats_schema(n))
-    if points.rdd.getNumPartitions() * model.k > MAX_DIRECT_PARTIALS:
+    if points.rdd.getNumPartitions() * model.k * (n + 3) > MAX_DIRECT_VALUES:
         parts = parts.groupBy("cluster").agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("sse").alias("sse"),
@@ -148,13 +149,13 @@ def fit(
     epsilon: float = EPSILON,
     on_empty: str = "keep",
     rounds_done: int = 0,
-    on_round: Callable[[int, CentroidModel], None] | None = None,
+    on_round: Callable[[FitResult], None] | None = None,
 ) -> FitResult:
     """Refine ``start`` on prepared points until every centroid settles or the cap.
 
     ``rounds_done`` resumes a stopped fit: the cap counts those rounds and at
-    least one more runs.  ``on_round(round, model)`` runs after each round,
-    e.g. to save the centroids so a later restart can continue.
+    least one more runs.  ``on_round`` gets the fit as it stands after each
+    round, e.g. to save the centroids so a later restart can continue.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
@@ -165,12 +166,11 @@ def fit(
         r += 1
         model, cnt, shift, settled, sse = lloyd_round(points, model, epsilon, on_empty)
         history.append(RoundInfo(r, int(settled.sum()), float(shift.max()), int((cnt == 0).sum()), sse))
+        now = FitResult(model, r, bool(settled.all()), cnt, history, shift)
         if on_round is not None:
-            on_round(r, model)
-        if settled.all():
-            return FitResult(model, r, True, cnt, history, shift)
-        if r >= max_iter:
-            return FitResult(model, r, False, cnt, history, shift)
+            on_round(now)
+        if now.converged or r >= max_iter:
+            return now
 
 
 def fit_dataframe(points: DataFrame, start: CentroidModel, features: str = FEATURES, **kwargs) -> FitResult:

@@ -24,12 +24,12 @@ def _all_clusters(labeled: DataFrame, model: CentroidModel, stats: DataFrame) ->
 
 
 def cluster_sizes(labeled: DataFrame, model: CentroidModel) -> DataFrame:
-    """Every cluster of the model with ``n_rows`` and its ``share`` of all rows."""
+    """Every cluster of the model with ``n_rows`` and its ``share`` of all rows (null when there are none)."""
     counts = labeled.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
     out = _all_clusters(labeled, model, counts).select("cluster", F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"))
     # ``out`` has one row per cluster (k rows), so a window over all of it is cheap.
     total = F.sum("n_rows").over(Window.partitionBy())
-    return out.select("cluster", "n_rows", (F.col("n_rows") / total).alias("share"))
+    return out.select("cluster", "n_rows", F.try_divide("n_rows", total).alias("share"))
 
 
 def within_cluster_sse(labeled: DataFrame, model: CentroidModel) -> DataFrame:

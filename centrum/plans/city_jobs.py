@@ -27,8 +27,9 @@ from centrum.operators.labels import label_text, write_labeled
 from centrum.operators.model import CentroidModel, FitResult
 from centrum.operators.sampling import sample_centroids
 from centrum.plans.common import COORDINATES, city_points
+from centrum.plans.results import check_targets, publish, resumable_fit
 from centrum.sources import paths
-from centrum.sources.models import load_centroid_set, load_model, save_model
+from centrum.sources.models import load_centroid_set, save_model
 from centrum.sources.tables import read_table, table_path
 
 FIT_SCHEMA = "cluster int, centroid array<double>, n_rows bigint, rounds int, converged boolean"
@@ -122,13 +123,16 @@ def cluster_city_file(
     k: int | None = None,
     seed: int = 42,
     input_table: str = "city_lines",
+    rounds_dir: str | None = None,
 ) -> DataFrame:
     """The whole job: fit chosen positions, save ``<output>-centroids``, write labeled text to ``output``.
 
     Validates positions, k and the start set, and rejects output paths that
     overlap the input, before any line is read.  With no start set, ``k``
     distinct usable points are sampled with ``seed``.  Earlier output is only
-    replaced after the fit has succeeded.  Returns ``line_id, labeled_line,
+    replaced after the fit and the labeling have succeeded.  With ``rounds_dir``
+    the centroids are saved there every round, and a stopped job continues from
+    them.  Returns ``line_id, labeled_line,
     cluster``; the fit's rounds and convergence are in ``<output>-report``.
     """
     positions = _check_positions(positions)
@@ -139,19 +143,15 @@ def cluster_city_file(
             raise ValueError("k must be at least 1")
         start = None
     output = output or f"{paths.new_run_dir(spark, 'cluster_city_file')}/labeled"
-    source = table_path(tables_dir, input_table)
-    for target in (output, output + "-centroids", output + "-report"):
-        if paths.overlaps(spark, target, source):
-            raise ValueError(f"output path {target} overlaps the input {source}")
+    check_targets(spark, output, table_path(tables_dir, input_table), table_path(tables_dir, "centroid_sets"))
     lines = read_table(spark, tables_dir, input_table)
     pts = usable_points(lines, positions, strict=True)
     if start is None:
         start = sample_centroids(pts, k, seed, len(positions))
-    result = lloyd.fit_dataframe(pts, start)
-    save_model(spark, result.model, output + "-centroids")
+    result = resumable_fit(spark, pts, start, rounds_dir) if rounds_dir else lloyd.fit_dataframe(pts, start)
+    labeled = label_text(assign_clusters(pts, result.model)).select("line_id", "labeled_line", "cluster")
+    labeled = publish(spark, labeled, result.model, output)
     write_fit_report(spark, result, output + "-report")
-    labeled = label_text(assign_clusters(pts, result.model))
-    write_labeled(labeled, output)
     out = labeled.select("line_id", "labeled_line", "cluster")
     out.fit_result = result
     return out
@@ -171,6 +171,8 @@ def label_city_file_with_model(
 ) -> DataFrame:
     """Label phase alone: validate a stored model, label every usable line, write sorted text."""
     positions = _check_positions(positions)
+    if output:
+        check_targets(spark, output, table_path(tables_dir, "city_lines"), table_path(tables_dir, "centroid_sets"))
     model = load_centroid_set(spark, tables_dir, model_set, dim=len(positions))
     pts = city_points(spark, tables_dir, positions, strict=True)
     labeled = label_text(assign_clusters(pts, model))
@@ -228,29 +230,6 @@ def best_of_restarts(
     return spark.createDataFrame(rows, "start_set string, rounds int, converged boolean, sse double, chosen boolean")
 
 
-def resumable_fit(
-    spark: SparkSession, points: DataFrame, start: CentroidModel, state_dir: str, rounds_done: int = 0, **kwargs
-) -> FitResult:
-    """Fit that saves its centroids after every round under ``state_dir/round=<r>``.
-
-    If ``state_dir`` already holds saved rounds (a stopped run), the fit
-    continues from the latest one instead of ``start``.
-    """
-    latest = paths.latest_numbered(spark, state_dir, "round=")
-    if latest is not None:
-        rounds_done = latest
-        start = load_model(spark, f"{state_dir}/round={latest}", k=start.k, dim=start.dim)
-
-    def save(r, model):
-        save_model(spark, model, f"{state_dir}/round={r}")
-
-    cached = lloyd.prepare_points(points, start.dim, k=start.k)
-    try:
-        return lloyd.fit(cached, start, rounds_done=rounds_done, on_round=save, **kwargs)
-    finally:
-        lloyd.release_points(cached)
-
-
 def resume_fit_from_saved_centroids(
     spark: SparkSession, tables_dir: str, saved_set: str = "coordinates_k6_start1", rounds_done: int = 3,
     state_dir: str | None = None,

@@ -5,12 +5,12 @@ Reads text lines, fits centroids for the chosen 0-based field positions
 model to ``<output>-centroids`` and writes every usable line with ``,<cluster>``
 appended, sorted by bytes, to ``<output>``.  Arguments are checked and
 output paths that overlap the input are rejected before anything is read;
-earlier output is replaced only after the fit succeeds.
+earlier output is replaced only after the fit and the labeling succeed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +20,10 @@ from centrum.operators.features import usable_points
 from centrum.operators.labels import label_text, write_labeled
 from centrum.operators.model import FitResult
 from centrum.operators.sampling import sample_centroids
+from centrum.plans.results import check_targets, publish, resumable_fit
 from centrum.sources import paths
 from centrum.sources.lines import read_lines
-from centrum.sources.models import load_model, save_model
+from centrum.sources.models import load_model
 
 
 def cluster_file(
@@ -37,26 +38,27 @@ def cluster_file(
     epsilon: float = lloyd.EPSILON,
     on_empty: str = "keep",
     single_file: bool = False,
+    rounds_dir: str | None = None,
+    on_round: Callable[[FitResult], None] | None = None,
 ) -> FitResult:
-    """Cluster chosen fields of a text file; returns the fit (model, rounds, converged)."""
+    """Cluster chosen fields of a text file; returns the fit (model, rounds, converged).
+
+    With ``rounds_dir`` the centroids are saved there every round, and a
+    stopped job continues from them.  ``on_round`` gets the fit after each round.
+    """
     if not isinstance(k, int) or isinstance(k, bool) or k < 1:
         raise ValueError("k must be an integer of at least 1")
     positions = list(positions)
     if not positions or any(not isinstance(p, int) or isinstance(p, bool) or p < 0 for p in positions):
         raise ValueError("positions must be one or more non-negative integers")
-    model_path = output_path.rstrip("/") + "-centroids"
-    for target in (output_path, model_path):
-        if paths.overlaps(spark, target, input_path):
-            raise ValueError(f"output path {target} overlaps the input {input_path}")
-        if start_model is not None and paths.overlaps(spark, target, start_model):
-            raise ValueError(f"output path {target} overlaps the start model {start_model}")
+    check_targets(spark, output_path, input_path, *([start_model] if start_model else []), *([rounds_dir] if rounds_dir else []))
     start = load_model(spark, start_model, k=k, dim=len(positions)) if start_model else None
     pts = usable_points(read_lines(spark, input_path), positions, strict=True)
     if start is None:
         start = sample_centroids(pts, k, seed, len(positions))
-    result = lloyd.fit_dataframe(pts, start, max_iter=max_iter, epsilon=epsilon, on_empty=on_empty)
-    save_model(spark, result.model, model_path)
-    write_labeled(label_text(assign_clusters(pts, result.model)), output_path, single_file=single_file)
+    settings = {"max_iter": max_iter, "epsilon": epsilon, "on_empty": on_empty, "on_round": on_round}
+    result = resumable_fit(spark, pts, start, rounds_dir, **settings) if rounds_dir else lloyd.fit_dataframe(pts, start, **settings)
+    publish(spark, label_text(assign_clusters(pts, result.model)), result.model, output_path, single_file)
     return result
 
 

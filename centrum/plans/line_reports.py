@@ -82,6 +82,15 @@ def duplicate_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Longest list of names or countries that is sent to every task; a longer one is joined by a shuffle.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def _keys(rows: DataFrame) -> DataFrame:
+    """``rows``, one short key each, marked for a broadcast join after checking their number."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_KEYS else rows
+
+
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files delivered more than once, and whether every delivery holds the same lines.
 
@@ -99,7 +108,7 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per redelivered file, used three times below: computed once.
     paths.shared_dir(spark)
     per_file = per_file.checkpoint(eager=True)
-    redelivered = rows.join(per_file.select("file_name", "n_deliveries"), "file_name", "left_semi")
+    redelivered = rows.join(_keys(per_file.select("file_name")), "file_name", "left_semi")
     mult = redelivered.groupBy("file_name", "arrived_at", "line_no", "line").agg(F.count(F.lit(1)).alias("m"))
     per_line = mult.groupBy("file_name", "line_no", "line").agg(
         F.count(F.lit(1)).alias("n_in"), F.min("m").alias("lo"), F.max("m").alias("hi")
@@ -132,9 +141,10 @@ def distinct_feature_vectors(spark: SparkSession, tables_dir: str, choices=("4",
         ok = parsed.usable
         structs.append(F.struct(F.lit(choice).alias("positions"), F.when(ok, _normalized(parsed.features())).alias("v")))
     per_line = _lines(spark, tables_dir).select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
-    return per_line.groupBy("positions").agg(
-        F.count(F.lit(1)).cast("long").alias("n_usable"), F.count_distinct("v").cast("long").alias("n_distinct")
-    )
+    counts = per_line.groupBy("positions").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("v").alias("d"))
+    every = spark.createDataFrame([(c,) for c in choices], "positions string")
+    zero = F.lit(0).cast("long")
+    return every.join(counts, "positions", "left").select("positions", F.coalesce("n", zero).alias("n_usable"), F.coalesce("d", zero).alias("n_distinct"))
 
 
 def approx_distinct_points_per_country(spark: SparkSession, tables_dir: str, positions=(5, 6)) -> DataFrame:
@@ -151,7 +161,7 @@ def approx_distinct_points_per_country(spark: SparkSession, tables_dir: str, pos
     paths.shared_dir(spark)
     est = est.checkpoint(eager=True)
     small = est.where(F.col("est") < EXACT_BELOW).select("country")
-    exact = pts.join(small, "country", "left_semi").groupBy("country").agg(
+    exact = pts.join(_keys(small), "country", "left_semi").groupBy("country").agg(
         F.count_distinct("v").alias("exact")
     )
     return est.join(exact, "country", "left").select(

@@ -92,9 +92,10 @@ def check_model_rows(rows: list) -> tuple[int, int | None, str | None]:
 
 
 def _checked_model(rows_df: DataFrame, what: str, k: int | None = None, dim: int | None = None) -> CentroidModel:
-    rows = rows_df.select("cluster", "centroid").limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"{what}: more than {MAX_MODEL_ROWS} centroids")
+    size = rows_df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("centroid")).alias("cells")).first()
+    if size["n"] > MAX_MODEL_ROWS or (size["cells"] or 0) > MAX_MODEL_CELLS:
+        raise ValueError(f"{what}: {size['n']} centroids of {size['cells']} values are too many to ship to tasks")
+    rows = rows_df.select("cluster", "centroid").collect()
     if not rows:
         raise ValueError(f"{what}: no centroids")
     got_k, got_dim, reason = check_model_rows(rows)
@@ -104,8 +105,6 @@ def _checked_model(rows_df: DataFrame, what: str, k: int | None = None, dim: int
         raise ValueError(f"{what}: model has {got_k} centroids, expected {k}")
     if dim is not None and got_dim != dim:
         raise ValueError(f"{what}: model has dimension {got_dim}, expected {dim}")
-    if got_k * got_dim > MAX_MODEL_CELLS:
-        raise ValueError(f"{what}: model of {got_k}x{got_dim} values is too large to ship to tasks")
     return CentroidModel.from_rows(rows)
 
 

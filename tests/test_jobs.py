@@ -4,8 +4,12 @@ import duckdb
 import numpy as np
 import pytest
 
-from centrum.operators import lloyd
-from centrum.plans import city_jobs, line_reports, model_reports, variants
+from pyspark.sql import functions as F
+
+from centrum.functions import numbers
+from centrum.operators import lloyd, quality
+from centrum.operators.model import CentroidModel
+from centrum.plans import city_jobs, line_reports, model_reports, requests, results, variants
 from centrum.plans.common import COORDINATES, city_points, vector_points
 from centrum.plans.reference_sql import _SAVED
 from centrum.sources.models import load_centroid_set
@@ -16,9 +20,9 @@ def test_resumed_fit_equals_uninterrupted_fit(spark, small, scratch):
     pts = city_points(spark, small, COORDINATES, strict=True)
     whole = lloyd.fit_dataframe(pts, start)
     state = f"{scratch}/rounds"
-    stopped = city_jobs.resumable_fit(spark, pts, start, state, max_iter=2)
+    stopped = results.resumable_fit(spark, pts, start, state, max_iter=2)
     assert stopped.rounds == 2
-    resumed = city_jobs.resumable_fit(spark, pts, start, state)
+    resumed = results.resumable_fit(spark, pts, start, state)
     assert resumed.rounds == whole.rounds and resumed.converged == whole.converged
     assert np.allclose(resumed.model.centroids, whole.model.centroids, rtol=1e-12, atol=1e-12)
 
@@ -181,3 +185,51 @@ def test_fit_saves_model_replacing_the_previous_one(spark, small, scratch):
     second = {r.cluster: r.centroid for r in city_jobs.fit_city_model(spark, small, model_path=path).collect()}
     saved = {r.cluster: r.centroid for r in spark.read.parquet(path).collect()}
     assert saved == second and len(saved) == 50
+
+
+def test_finished_fit_resumes_as_it_is(spark, small, scratch):
+    pts = city_points(spark, small, COORDINATES, strict=False)
+    start = load_centroid_set(spark, small, "coordinates_k6_start1", dim=2)
+    whole = results.resumable_fit(spark, pts, start, f"{scratch}/rounds")
+    again = results.resumable_fit(spark, pts, start, f"{scratch}/rounds")
+    assert (again.rounds, again.converged) == (whole.rounds, whole.converged)
+    assert (again.model.centroids == whole.model.centroids).all() and (again.n_rows == whole.n_rows).all()
+
+
+def test_failure_while_labeling_leaves_earlier_results(spark, small, scratch, monkeypatch):
+    out = f"{scratch}/labels"
+    city_jobs.cluster_city_file(spark, small, output=out, start_set="coordinates_k6_start1")
+    before = spark.read.text(out).count(), sorted(map(str, spark.read.parquet(out + "-centroids").collect()))
+    monkeypatch.setattr(city_jobs, "label_text", lambda rows: rows.withColumn("labeled_line", F.raise_error(F.lit("stop")).cast("string")))
+    with pytest.raises(Exception, match="stop"):
+        city_jobs.cluster_city_file(spark, small, output=out, start_set="coordinates_k6_start2")
+    assert before == (spark.read.text(out).count(), sorted(map(str, spark.read.parquet(out + "-centroids").collect())))
+
+
+def test_requests_stay_inside_the_output_root(spark, small, scratch):
+    # job requests made up for this test: one leaves the root, two share an output
+    tables = f"{scratch}/tables"
+    for name in ("city_lines", "centroid_sets"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    jobs = [(1, "city_lines ../tables/city_lines.parquet 6 5 6"), (2, "city_lines same 6 5 6"), (3, "city_lines same 6 5 6"), (4, "city_lines tables/centroid_sets.parquet 6 5 6")]
+    frame = spark.createDataFrame([(i, a, "coordinates_k6_start1") for i, a in jobs], "request_id long, args string, start_set string")
+    frame.withColumn("submitted_at", F.timestamp_seconds("request_id")).write.parquet(f"{tables}/job_args.parquet")
+    report = {r.request_id: r.status for r in requests.run_requested_jobs(spark, tables, output_root=scratch).collect()}
+    assert report == {1: "rejected", 2: "done", 3: "done", 4: "failed"}
+
+
+def test_edges_of_reports(spark, scratch):
+    schema = "line_id long, file_name string, line_no int, exported_at timestamp, arrived_at timestamp, line string"
+    spark.createDataFrame([(1, "f", 1, None, None, "a,b")], schema).write.parquet(f"{scratch}/city_lines.parquet")
+    assert {tuple(r) for r in line_reports.distinct_feature_vectors(spark, scratch).collect()} == {("4", 0, 0), ("5", 0, 0), ("5,6", 0, 0)}
+    assert not spark.range(1).select(numbers.is_number(F.lit("12\u0085"))).first()[0]
+    none = spark.createDataFrame([], "cluster int")
+    assert [tuple(r) for r in quality.cluster_sizes(none, CentroidModel(np.array([1]), np.array([[0.0]]))).collect()] == [(1, 0, None)]
+
+
+def test_large_fits_keep_their_partitions(spark, monkeypatch):
+    monkeypatch.setattr(lloyd, "CELLS_PER_TASK", 10)
+    points = spark.range(0, 640, 1, 64).select(F.array(F.col("id").cast("double")).alias("features"))
+    cached = lloyd.prepare_points(points, 1, k=100)
+    assert cached.rdd.getNumPartitions() == 64
+    lloyd.release_points(cached)
