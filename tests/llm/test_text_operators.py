@@ -5,6 +5,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -61,6 +63,18 @@ def test_near_copies_equal_all_pairs(docs, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_sketches_never_differ_in_more_bits_than_sets_in_shingles(texts):
+    full = [t for t in texts.values() if t]
+    (_, n, text, hashes), = near_copies.shingle_sets(pa.array(full))
+    sets = [set(hashes[text == i].tolist()) for i in range(n)]
+    sketches = near_copies.bit_sketches(text, hashes, np.array([len(s) for s in sets]))
+    pairs = [(a, b) for a in range(n) for b in range(n)]
+    left, right = (pa.array([sketches[p[side]] for p in pairs], pa.binary()) for side in (0, 1))
+    apart = near_copies.bits_apart(left, right)
+    assert all(d <= len(sets[a] ^ sets[b]) for d, (a, b) in zip(apart, pairs, strict=True))
+    assert max(apart) > 1000
+
+
 def test_repeated_passages_equal_a_sequential_pass(docs, texts):
     seen, want = set(), {}
     for i, t in texts.items():
