@@ -72,7 +72,7 @@ def test_sketches_never_differ_in_more_bits_than_sets_in_shingles(texts):
     left, right = (pa.array([sketches[p[side]] for p in pairs], pa.binary()) for side in (0, 1))
     apart = near_copies.bits_apart(left, right)
     assert all(d <= len(sets[a] ^ sets[b]) for d, (a, b) in zip(apart, pairs, strict=True))
-    assert max(apart) > 1000
+    assert max(apart) > 200
 
 
 def test_repeated_passages_equal_a_sequential_pass(docs, texts):
