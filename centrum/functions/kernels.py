@@ -123,26 +123,40 @@ def assign_column(model, features: Column | str, second: bool = False) -> Column
     return udf(F.col(features) if isinstance(features, str) else features)
 
 
+def distances_column(model, features: Column | str) -> Column:
+    """array<double> of the squared distances to all centroids, in order of cluster id."""
+    C = np.ascontiguousarray(model.centroids, dtype=np.float64)
+    k, n = C.shape
+
+    def kernel(v: pa.Array) -> pa.Array:
+        d = squared_distances(to_matrix([v], n), C)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(d) + 1) * k, pa.int32()), pa.array(d.ravel()))
+
+    return F.arrow_udf(kernel, "array<double>").asNondeterministic()(F.col(features) if isinstance(features, str) else features)
+
+
 def stats_schema(n: int) -> str:
     sums = ", ".join(f"s{j} double" for j in range(n))
-    return f"cluster int, n_rows long, sse double, {sums}"
+    return f"cluster int, n_rows long, weight double, sse double, {sums}"
 
 
-def partial_stats(model, cols: Sequence[str]):
+def partial_stats(model, cols: Sequence[str], weight: str | None = None):
     """mapInArrow function: per partition, one row per cluster that got rows.
 
-    Emits ``(cluster, n_rows, sse, s0..s{n-1})`` partial sums accumulated over
-    all batches of the partition, so a Lloyd round sends ``k`` rows per
-    partition onward instead of every point.
+    Emits ``(cluster, n_rows, weight, sse, s0..s{n-1})`` partial sums accumulated
+    over all batches of the partition, so a Lloyd round sends ``k`` rows per
+    partition onward instead of every point.  The coordinate sums are weighted
+    by the column ``weight``; without one, every row weighs 1.
     """
     C = np.ascontiguousarray(model.centroids, dtype=np.float64)
     ids = np.asarray(model.clusters, dtype=np.int32)
     k, n = C.shape
-    names = ["cluster", "n_rows", "sse"] + [f"s{j}" for j in range(n)]
+    names = ["cluster", "n_rows", "weight", "sse"] + [f"s{j}" for j in range(n)]
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cnt = np.zeros(k, dtype=np.int64)
         sse = np.zeros(k, dtype=np.float64)
+        total = np.zeros(k, dtype=np.float64)
         sums = np.zeros((n, k), dtype=np.float64)
         for b in batches:
             if b.num_rows == 0:
@@ -151,13 +165,16 @@ def partial_stats(model, cols: Sequence[str]):
             i, d = nearest(X, C)
             cnt += np.bincount(i, minlength=k)
             sse += np.bincount(i, weights=d, minlength=k)
+            w = b.column(weight).to_numpy() if weight else np.ones(len(X))
+            total += np.bincount(i, weights=w, minlength=k)
             for j in range(n):
-                sums[j] += np.bincount(i, weights=X[:, j], minlength=k)
+                sums[j] += np.bincount(i, weights=X[:, j] * w, minlength=k)
         keep = cnt > 0
         if keep.any():
             arrays = [
                 pa.array(ids[keep], pa.int32()),
                 pa.array(cnt[keep], pa.int64()),
+                pa.array(total[keep], pa.float64()),
                 pa.array(sse[keep], pa.float64()),
             ] + [pa.array(sums[j][keep], pa.float64()) for j in range(n)]
             yield pa.RecordBatch.from_arrays(arrays, names)

@@ -10,21 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centrum.functions.kernels import assign_column
+from centrum.functions.kernels import assign_column, distances_column
 from centrum.operators.features import FEATURES
 from centrum.operators.model import CentroidModel
 
 
-def sq_dist_literal(features: Column, centroid) -> Column:
-    """Squared distance to one fixed centroid, summed over dimensions in order."""
-    out = None
-    for j, c in enumerate(centroid):
-        t = F.get(features, j) - F.lit(float(c))
-        term = t * t
-        out = term if out is None else out + term
-    return out
-
-
 def sq_dist_arrays(a: Column, b: Column) -> Column:
     """Squared distance between two array<double> columns of equal length."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
@@ -45,10 +35,6 @@ def assign_clusters(points: DataFrame, model: CentroidModel, features: str = FEA
 
 def centroid_distances(points: DataFrame, model: CentroidModel, features: str = FEATURES) -> DataFrame:
     """``k`` rows per point: ``cluster`` and ``sq_dist`` to every centroid."""
-    pairs = F.array(
-        *[
-            F.struct(F.lit(int(c)).alias("cluster"), sq_dist_literal(F.col(features), x).alias("sq_dist"))
-            for c, x in zip(model.clusters, model.centroids)
-        ]
-    )
-    return points.select("*", F.inline(pairs))
+    ids = F.lit([int(c) for c in model.clusters])
+    rows = points.withColumn("_d", distances_column(model, features))
+    return rows.select(*points.columns, F.inline(F.arrays_zip(ids, F.col("_d"))).alias("cluster", "sq_dist"))

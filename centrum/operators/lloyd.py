@@ -35,6 +35,9 @@ MAX_ROUNDS = 100
 EPSILON = 0.1
 
 
+WEIGHT = "_weight"
+
+
 def feature_columns(dim: int) -> list[str]:
     return [f"_x{j}" for j in range(dim)]
 
@@ -44,7 +47,7 @@ def feature_columns(dim: int) -> list[str]:
 CELLS_PER_TASK = 20_000_000
 
 
-def prepare_points(points: DataFrame, dim: int, features: str = FEATURES, k: int = 1) -> DataFrame:
+def prepare_points(points: DataFrame, dim: int, features: str = FEATURES, k: int = 1, weight: str | None = None) -> DataFrame:
     """Cache the usable points as ``dim`` double columns, sized for the rounds.
 
     A scan of one small file gives one partition; only then is the input
@@ -53,10 +56,11 @@ def prepare_points(points: DataFrame, dim: int, features: str = FEATURES, k: int
     coalesced (no shuffle) so a round is not dominated by task start-up.
     Large inputs keep their scan partitioning, however many cores there are
     at the start, and are never shuffled.
+    ``weight`` names a column that says how much each point counts in a mean.
     Release with :func:`release_points`.
     """
     cols = feature_columns(dim)
-    df = points.select(*[F.get(F.col(features), j).alias(c) for j, c in enumerate(cols)])
+    df = points.select(*[F.get(F.col(features), j).alias(c) for j, c in enumerate(cols)], *([F.col(weight).alias(WEIGHT)] if weight else []))
     spark = points.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
@@ -81,8 +85,8 @@ def release_points(points: DataFrame) -> None:
 MAX_DIRECT_VALUES = 500_000
 
 
-def round_stats(points: DataFrame, model: CentroidModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts, squared errors and coordinate sums per cluster for one assignment pass.
+def pass_stats(points: DataFrame, model: CentroidModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, squared errors, weighted coordinate sums and weights per cluster for one assignment pass.
 
     ``points`` is the output of :func:`prepare_points`.  Each partition
     yields at most ``k`` partial rows; when they hold few values they
@@ -92,23 +96,32 @@ def round_stats(points: DataFrame, model: CentroidModel) -> tuple[np.ndarray, np
     """
     n = model.dim
     cols = feature_columns(n)
-    parts = points.select(*cols).mapInArrow(partial_stats(model, cols), stats_schema(n))
-    if points.rdd.getNumPartitions() * model.k * (n + 3) > MAX_DIRECT_VALUES:
+    weight = WEIGHT if WEIGHT in points.columns else None
+    parts = points.mapInArrow(partial_stats(model, cols, weight), stats_schema(n))
+    if points.rdd.getNumPartitions() * model.k * (n + 4) > MAX_DIRECT_VALUES:
         parts = parts.groupBy("cluster").agg(
             F.sum("n_rows").alias("n_rows"),
+            F.sum("weight").alias("weight"),
             F.sum("sse").alias("sse"),
             *[F.sum(f"s{j}").alias(f"s{j}") for j in range(n)],
         )
     pos = {int(c): i for i, c in enumerate(model.clusters)}
     cnt = np.zeros(model.k, dtype=np.int64)
+    weights = np.zeros(model.k, dtype=np.float64)
     sse = np.zeros(model.k, dtype=np.float64)
     sums = np.zeros((model.k, n), dtype=np.float64)
     for r in parts.collect():
         i = pos[int(r["cluster"])]
         cnt[i] += r["n_rows"]
+        weights[i] += r["weight"]
         sse[i] += r["sse"]
         sums[i] += [r[f"s{j}"] for j in range(n)]
-    return cnt, sse, sums
+    return cnt, sse, sums, weights
+
+
+def round_stats(points: DataFrame, model: CentroidModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, squared errors and coordinate sums of :func:`pass_stats`."""
+    return pass_stats(points, model)[:3]
 
 
 def squared_shift(old: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -121,23 +134,23 @@ def squared_shift(old: np.ndarray, new: np.ndarray) -> np.ndarray:
     return out
 
 
-def update_centroids(model: CentroidModel, cnt: np.ndarray, sums: np.ndarray, on_empty: str = "keep") -> CentroidModel:
+def update_centroids(model: CentroidModel, weights: np.ndarray, sums: np.ndarray, on_empty: str = "keep") -> CentroidModel:
     """New centroid = mean of the cluster's rows; an empty cluster keeps its centroid."""
-    empty = cnt == 0
+    empty = weights == 0
     if on_empty == "error" and empty.any():
         raise ValueError(f"clusters without rows: {model.clusters[empty].tolist()}")
     if on_empty not in ("keep", "error"):
         raise ValueError("on_empty must be 'keep' or 'error'")
     new = model.centroids.copy()
     full = ~empty
-    new[full] = sums[full] / cnt[full, None]
+    new[full] = sums[full] / weights[full, None]
     return CentroidModel(model.clusters.copy(), new)
 
 
 def lloyd_round(points: DataFrame, model: CentroidModel, epsilon: float = EPSILON, on_empty: str = "keep"):
     """One round: returns (new model, counts, squared shifts, settled flags, sse)."""
-    cnt, sse, sums = round_stats(points, model)
-    new = update_centroids(model, cnt, sums, on_empty)
+    cnt, sse, sums, weights = pass_stats(points, model)
+    new = update_centroids(model, weights, sums, on_empty)
     shift = squared_shift(model.centroids, new.centroids)
     return new, cnt, shift, shift < epsilon, float(sse.sum())
 

@@ -12,7 +12,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
@@ -124,6 +124,7 @@ def cluster_city_file(
     seed: int = 42,
     input_table: str = "city_lines",
     rounds_dir: str | None = None,
+    on_round: Callable[[FitResult], None] | None = None,
 ) -> DataFrame:
     """The whole job: fit chosen positions, save ``<output>-centroids``, write labeled text to ``output``.
 
@@ -132,7 +133,7 @@ def cluster_city_file(
     distinct usable points are sampled with ``seed``.  Earlier output is only
     replaced after the fit and the labeling have succeeded.  With ``rounds_dir``
     the centroids are saved there every round, and a stopped job continues from
-    them.  Returns ``line_id, labeled_line,
+    them; ``on_round`` gets the fit as it stands after each round.  Returns ``line_id, labeled_line,
     cluster``; the fit's rounds and convergence are in ``<output>-report``.
     """
     positions = _check_positions(positions)
@@ -148,7 +149,7 @@ def cluster_city_file(
     pts = usable_points(lines, positions, strict=True)
     if start is None:
         start = sample_centroids(pts, k, seed, len(positions))
-    result = resumable_fit(spark, pts, start, rounds_dir) if rounds_dir else lloyd.fit_dataframe(pts, start)
+    result = resumable_fit(spark, pts, start, rounds_dir, on_round=on_round) if rounds_dir else lloyd.fit_dataframe(pts, start, on_round=on_round)
     labeled = label_text(assign_clusters(pts, result.model)).select("line_id", "labeled_line", "cluster")
     labeled = publish(spark, labeled, result.model, output)
     write_fit_report(spark, result, output + "-report")

@@ -60,6 +60,9 @@ def cluster_per_country(
     )
     pts = pts.persist()
     try:
+        groups = pts.agg(F.approx_count_distinct("country", 0.02)).first()[0]
+        if groups * k * 2 > MAX_MODEL_CELLS:
+            raise ValueError(f"about {groups} countries are too many for a model of each")
         model = _first_distinct_points(spark, pts, k)
         state = {c: {"rounds": 0, "done": False} for c, _ in model}
         for _ in range(max_iter):
@@ -176,24 +179,28 @@ def minibatch_fit(
     spark: SparkSession, tables_dir: str, start_set: str = "coordinates_k8_saved", batch_rows: int = 2000,
     rounds: int = 20, seed: int = 11,
 ) -> DataFrame:
-    """Mini-batch k-means: each round draws a seeded batch and moves each centroid to the
-    running mean of every point it has received (per-centroid rate 1 / count)."""
+    """Mini-batch k-means: each round takes a batch of lines and moves each centroid to the
+    running mean of every point it has received (per-centroid rate 1 / count).
+
+    One scan draws the lines of all batches, those with the least seeded hash;
+    only they are cached.  A table with fewer lines has smaller batches.
+    """
     model = load_centroid_set(spark, tables_dir, start_set, dim=2)
-    pts = lloyd.prepare_points(city_points(spark, tables_dir, COORDINATES, strict=False), 2, k=model.k)
+    lines = city_points(spark, tables_dir, COORDINATES, strict=False)
+    drawn = lines.withColumn("_u", F.xxhash64(F.lit(seed), "line_id")).orderBy("_u", "line_id").limit(batch_rows * rounds)
+    batches = drawn.select(
+        F.get("features", 0).alias("_x0"), F.get("features", 1).alias("_x1"), F.pmod(F.xxhash64(F.lit(seed + 1), "line_id"), F.lit(rounds)).alias("batch")
+    ).persist()
+    weights = np.zeros(model.k)
+    cents = model.centroids.copy()
     try:
-        n = pts.count()
-        frac = min(1.0, batch_rows / max(n, 1))
-        weights = np.zeros(model.k)
-        cents = model.centroids.copy()
-        base = getattr(pts, "_centrum_cached", pts)
         for r in range(rounds):
-            batch = base.where(F.rand(seed + r) < F.lit(frac))
-            cnt, _, sums = lloyd.round_stats(batch, CentroidModel(model.clusters, cents))
+            cnt, _, sums = lloyd.round_stats(batches.filter(F.col("batch") == r).drop("batch"), CentroidModel(model.clusters, cents))
             got = cnt > 0
             weights[got] += cnt[got]
             cents[got] += (sums[got] - cnt[got, None] * cents[got]) / weights[got, None]
     finally:
-        lloyd.release_points(pts)
+        batches.unpersist()
     rows = [(int(c), [float(v) for v in x], int(w)) for c, x, w in zip(model.clusters, cents, weights)]
     return spark.createDataFrame(rows, "cluster int, centroid array<double>, weight bigint")
 
@@ -295,16 +302,13 @@ def bisecting_clusters(spark: SparkSession, tables_dir: str, k: int = 8, seed: i
     try:
         next_id = 2
         while True:
-            lab = base.withColumn("leaf", _leaf_expr(splits))
+            lab = base.withColumn("leaf", _leaf(list(splits)))
             stats = lab.groupBy("leaf").agg(
-                F.count(F.lit(1)).alias("n"), F.sum("_x0").alias("s0"), F.sum("_x1").alias("s1"),
-                F.sum(F.col("_x0") * F.col("_x0")).alias("q0"), F.sum(F.col("_x1") * F.col("_x1")).alias("q1"),
+                F.count(F.lit(1)).alias("n"), F.avg("_x0").alias("m0"), F.avg("_x1").alias("m1"),
+                (F.var_pop("_x0") + F.var_pop("_x1")).alias("spread"),
             ).collect()
             for r in stats:
-                n = r["n"]
-                c = np.array([r["s0"] / n, r["s1"] / n])
-                sse = max(0.0, r["q0"] - r["s0"] ** 2 / n) + max(0.0, r["q1"] - r["s1"] ** 2 / n)
-                nodes[r["leaf"]].update(n_rows=int(n), centroid=c, sse=sse)
+                nodes[r["leaf"]].update(n_rows=r["n"], centroid=[r["m0"], r["m1"]], sse=r["n"] * r["spread"])
             leaves = [nid for nid, v in nodes.items() if "split" not in v and v.get("n_rows", 0) > 0]
             if len(leaves) >= k:
                 break
@@ -333,18 +337,28 @@ def bisecting_clusters(spark: SparkSession, tables_dir: str, k: int = 8, seed: i
     )
 
 
-def _leaf_expr(splits) -> F.Column:
-    leaf = F.lit(1)
-    for parent, left, right, c in splits:
-        dl = (F.col("_x0") - float(c[0, 0])) ** 2 + (F.col("_x1") - float(c[0, 1])) ** 2
-        dr = (F.col("_x0") - float(c[1, 0])) ** 2 + (F.col("_x1") - float(c[1, 1])) ** 2
-        leaf = F.when(leaf == parent, F.when(dl <= dr, F.lit(left)).otherwise(F.lit(right))).otherwise(leaf)
-    return leaf
+def _leaf(splits) -> F.Column:
+    """The leaf of every point (_x0, _x1): one pass through the splits, in the order they were made."""
+
+    def walk(x: pa.Array, y: pa.Array) -> pa.Array:
+        X = to_matrix([x, y], 2)
+        leaf = np.ones(len(X), np.int32)
+        for parent, left, right, c in splits:
+            own = np.flatnonzero(leaf == parent)
+            d = squared_distances(X[own], c)
+            leaf[own] = np.where(d[:, 0] <= d[:, 1], left, right)
+        return pa.array(leaf)
+
+    return F.arrow_udf(walk, "int").asNondeterministic()("_x0", "_x1")
 
 
 # ---------------------------------------------------------------- silhouette
 
 
+#: Distances that a task holds at once.
+SILHOUETTE_CELLS = 1_000_000
+
+
 def approx_silhouette(
     spark: SparkSession, tables_dir: str, model_set: str = "vectors_k12", sample_per_cluster: int = 4000, seed: int = 5
 ) -> DataFrame:
@@ -384,7 +398,10 @@ def approx_silhouette(
         X = to_matrix([v], n)
         own = np.searchsorted(ids_arr, cl.to_numpy(zero_copy_only=False))
         us = u.to_numpy(zero_copy_only=False)
-        sums = np.column_stack([np.sqrt(squared_distances(X, S[c])).sum(axis=1) for c in ids])
+        # a few rows at a time, so that memory does not grow with the samples
+        step = max(1, SILHOUETTE_CELLS // max(map(len, S.values())))
+        parts = [X[at : at + step] for at in range(0, len(X), step)]
+        sums = np.column_stack([np.concatenate([np.sqrt(squared_distances(part, S[c])).sum(axis=1) for part in parts]) for c in ids]) if parts else np.empty((0, len(ids)))
         rows = np.arange(len(X))
         in_sample = full_arr[own] | (us < cut_arr[own])
         m_own = sample_n[own] - in_sample
