@@ -71,7 +71,7 @@ class ParsedFields:
         self.positions = list(positions)
         raw = [F.get(fields, p) for p in self.positions]
         self.value = [r.try_cast("double") for r in raw]
-        self._trimmed = [trim_field(r) for r in raw]
+        self._raw, self._trimmed = raw, [trim_field(r) for r in raw]
 
     @property
     def present(self) -> list[Column]:
@@ -90,6 +90,11 @@ class ParsedFields:
     def any_missing(self) -> Column:
         return _any([~p for p in self.present])
 
+    @property
+    def any_absent(self) -> Column:
+        """Some selected position does not exist or holds no character at all."""
+        return _any([r.isNull() | (r == F.lit("")) for r in self._raw])
+
     @property
     def any_malformed(self) -> Column:
         """Some selected field is non-empty text outside the number grammar."""

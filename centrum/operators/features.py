@@ -31,14 +31,15 @@ def read_delimited(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def select_features(lines: DataFrame, positions: Sequence[int], line_col: str = "line") -> DataFrame:
     """Add ``features``: selected values in order, null when one is missing or empty.
 
-    NaN and infinities are kept here; non-numeric text fails the job.
+    NaN and infinities are kept here.  Other text in a line without such a gap
+    fails the job, and so does a field of spaces only.
     """
     parsed = ParsedFields(split_line(line_col), positions)
     err = F.raise_error(F.concat(F.lit("non-numeric text in a selected field: "), F.substring(line_col, 1, 200)))
     feats = (
         F.when(parsed.usable, parsed.features())
-        .when(parsed.any_malformed, err)
-        .when(parsed.any_missing, F.lit(None))
+        .when(parsed.any_absent, F.lit(None))
+        .when(parsed.any_missing | parsed.any_malformed, err)
         .otherwise(parsed.features())
     )
     return lines.withColumn(FEATURES, feats.cast("array<double>"))

@@ -273,23 +273,34 @@ def sample_start_centroids(spark: SparkSession, tables_dir: str, k: int = 20, se
     return sample_centroids(pts, k, seed, 2).to_df(spark)
 
 
-def merge_labels(spark: SparkSession, table_dir: str, new_labels: DataFrame) -> DataFrame:
-    """Merge ``(line_id, cluster)`` rows into a versioned Parquet table by ``line_id``.
+#: Consecutive line ids in one partition of a labeled table.
+IDS_PER_PART = 10_000_000
 
-    Rows with the same id are replaced; the merged table is written as the
-    next version (``v=<n>``) and returned.  Re-running with the same rows
-    yields the same table.
+
+def merge_labels(spark: SparkSession, table_dir: str, new_labels: DataFrame, ids_per_part: int = IDS_PER_PART) -> DataFrame:
+    """Merge ``(line_id, cluster)`` rows into a Parquet table by ``line_id``.
+
+    Rows with the same id are replaced.  The table is partitioned by ranges of
+    ids, and only partitions that get new or changed rows are written anew.
+    Merging the same rows again, also after a failure, gives the same table.
     """
-    current = paths.latest_numbered(spark, table_dir, "v=")
-    if current is None:
-        merged = new_labels
-        nxt = 0
-    else:
-        old = spark.read.parquet(f"{table_dir}/v={current}")
-        merged = old.join(new_labels.select("line_id"), "line_id", "left_anti").unionByName(new_labels)
-        nxt = current + 1
-    merged.write.mode("error").parquet(f"{table_dir}/v={nxt}")
-    return spark.read.parquet(f"{table_dir}/v={nxt}")
+    run = paths.new_run_dir(spark, "merge_labels")
+    new_labels.withColumn("part", F.floor(F.col("line_id") / ids_per_part)).write.parquet(f"{run}/new")
+    rows = new = spark.read.parquet(f"{run}/new")
+    schema = "line_id long, cluster int, part long"
+    built = paths.exists(spark, f"{table_dir}/_SUCCESS")
+    if built:
+        old = spark.read.schema(schema).parquet(table_dir)
+        touched = [r.part for r in new.join(old, ["part", "line_id", "cluster"], "left_anti").select("part").distinct().collect()]
+        if not touched:
+            return old.drop("part")
+        old, new = (rows.filter(F.col("part").isin(touched)) for rows in (old, new))
+        rows = old.join(new, "line_id", "left_anti").unionByName(new)
+    # a table can't be read and overwritten in one step
+    rows.write.parquet(f"{run}/merged")
+    merged = spark.read.parquet(f"{run}/merged")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if built else "static").partitionBy("part").parquet(table_dir)
+    return spark.read.schema(schema).parquet(table_dir).drop("part")
 
 
 def incremental_label_new_files(
@@ -312,6 +323,6 @@ def incremental_label_new_files(
     def labels(df):
         return assign_clusters(usable_points(df, COORDINATES, strict=True), model).select("line_id", "cluster")
 
-    if paths.latest_numbered(spark, table_dir, "v=") is None:
+    if not paths.exists(spark, f"{table_dir}/_SUCCESS"):
         merge_labels(spark, table_dir, labels(lines.where(F.col("arrived_at") < cut)))
     return merge_labels(spark, table_dir, labels(lines.where(F.col("arrived_at") >= cut)))

@@ -37,6 +37,17 @@ def test_incremental_merge_is_idempotent_and_equals_full_labeling(spark, small,
     assert len(a) == len({r[0] for r in a})
 
 
+def test_merge_leaves_other_partitions_alone(spark, scratch):
+    table = f"{scratch}/labels"
+    files = lambda part: sorted(os.listdir(f"{table}/part={part}"))
+    rows = lambda *r: spark.createDataFrame(list(r), "line_id long, cluster int")
+    city_jobs.merge_labels(spark, table, rows((1, 1), (2, 1), (11, 1)), ids_per_part=10)
+    before = files(0), files(1)
+    merged = city_jobs.merge_labels(spark, table, rows((11, 2), (12, 2), (25, 3)), ids_per_part=10)
+    assert sorted(map(tuple, merged.collect())) == [(1, 1), (2, 1), (11, 2), (12, 2), (25, 3)]
+    assert files(0) == before[0] and files(1) != before[1]
+
+
 def test_whole_job_checks_before_reading_and_keeps_earlier_output(spark, small, scratch):
     out = f"{scratch}/job/labels"
     city_jobs.cluster_city_file(spark, small, output=out, start_set="coordinates_k6_start1").count()

@@ -51,3 +51,10 @@ def test_bad_positions_rejected(spark):
     with pytest.raises(ValueError):
         usable_points(lines(spark, ["a"]), [-1])
     assert F is not None
+
+
+def test_a_field_of_spaces_fails_unless_another_is_missing(spark):
+    rows = select_features(lines(spark, ["x,,1", "x, ,", "x,y"]), [1, 2]).collect()
+    assert [r.features for r in rows] == [None] * 3
+    with pytest.raises(Exception, match="non-numeric"):
+        select_features(lines(spark, ["x, ,1"]), [1, 2]).collect()
