@@ -2,9 +2,11 @@
 
 Documents longer than the largest length are cut into pieces.  Pieces, longest
 first, go to the open bin that they fill best.  If none has room, a new bin
-opens, of the size with the least cost for what can still be expected to fill
-it.  At the end every bin shrinks to the smallest permitted length that holds
-its contents.
+opens, of the size with the least cost for each byte that the pieces still to
+come can fill; no two bins count on the same piece.  At the end every bin
+shrinks to the smallest permitted length that holds its contents.  All this is
+done once for each least size of a new bin, and the cheapest result stays: larger
+bins, shrunk at the end, can cost less than small ones from the start.
 
 Spark deals the documents to shards of bounded size, so that each is packed in
 memory; only ids and lengths travel there.
@@ -26,33 +28,69 @@ CAPACITIES = (2_048, 8_192, 32_768)
 PER_SHARD = 50_000
 
 
-def price(capacity: int, largest: int) -> float:
+def price(capacity: int | np.ndarray, largest: int) -> float | np.ndarray:
     """What a sequence costs: its length plus a share for attention, which grows with the square."""
     return capacity * (1 + 0.1 * capacity / largest)
 
 
-def best_fit(sizes: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bin, offset in the bin, and final bin capacity of each piece.  ``sizes``: positive, none above the largest capacity."""
-    order = np.argsort(-sizes, kind="stable")
-    bins, offsets = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    left, room, used = int(sizes.sum()), [], []  # room: (free space, bin), sorted
-    for i in order:
-        size = int(sizes[i])
+class _Pieces:
+    """Pieces, longest first, that no open bin counts on yet."""
+
+    def __init__(self, lengths: np.ndarray) -> None:
+        self.lengths, self.rising = lengths.tolist(), -lengths
+        self.onward = list(range(len(lengths) + 1))  # to the next piece that may be free
+
+    def _free_from(self, at: int) -> int:
+        while self.onward[at] != at:
+            self.onward[at] = at = self.onward[self.onward[at]]
+        return at
+
+    def fill(self, at: int, room: int) -> tuple[list[int], int]:
+        """Pieces from ``at`` on that fit into ``room``, the longest first, and the room they leave."""
+        found = []
+        while room and at < len(self.lengths):
+            if self.lengths[at] > room:
+                at = int(np.searchsorted(self.rising, -room))
+            at = self._free_from(at)
+            if at < len(self.lengths):
+                found.append(at)
+                room -= self.lengths[at]
+                at += 1
+        return found, room
+
+    def take(self, found: list[int]) -> None:
+        for at in found:
+            self.onward[at] = at + 1
+
+
+def _fit(lengths: np.ndarray, capacities: tuple[int, ...], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Bin and offset of each piece, capacity of each bin, and total cost, if no bin opens smaller than ``least``."""
+    bins, offsets = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    pieces, room, used = _Pieces(lengths), [], []  # room: (free space, bin), sorted
+    for i, size in enumerate(pieces.lengths):
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, b = room.pop(at)
         else:
-            # the pieces still to come can fill a larger bin up to what is left of them
-            free = min((c for c in capacities if c >= size), key=lambda c: (price(c, capacities[-1]) / min(c, left), c))
+            plans = [(c, *pieces.fill(i + 1, c - size)) for c in capacities if c >= max(size, least)]
+            free, found, _ = min(plans, key=lambda p: (price(p[0], capacities[-1]) / (p[0] - p[2]), p[0]))
+            pieces.take(found)
             b = len(used)
             used.append(0)
         bins[i], offsets[i] = b, used[b]
         used[b] += size
-        left -= size
         if free > size:
             insort(room, (free - size, b))
     final = np.array(capacities)[np.searchsorted(capacities, used)] if used else np.zeros(0, np.int64)
-    return bins, offsets, final[bins]
+    return bins, offsets, final, float(price(final, capacities[-1]).sum())
+
+
+def best_fit(sizes: np.ndarray, capacities: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bin, offset in the bin, and final bin capacity of each piece.  ``sizes``: positive, none above the largest capacity."""
+    order = np.argsort(-sizes, kind="stable")
+    bins, offsets, final, _ = min((_fit(sizes[order], capacities, least) for least in capacities), key=lambda packed: packed[3])
+    back = np.argsort(order)
+    return bins[back], offsets[back], final[bins[back]]
 
 
 def pack(docs: DataFrame, length: Column | None = None, capacities: tuple[int, ...] = CAPACITIES, key: str = "doc_id") -> DataFrame:

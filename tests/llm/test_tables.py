@@ -56,6 +56,14 @@ def test_packing_places_every_byte_once(spark):
         assert pieces["capacity"].iloc[0] == min(c for c in packing.CAPACITIES if c >= ends[-1])
 
 
+def test_packing_opens_larger_sequences_where_small_ones_stay_half_empty():
+    rng = np.random.default_rng(4)
+    mixed = np.where(np.arange(3000) % 3 == 0, 1100, rng.integers(100, 6000, 3000))
+    for sizes, least in ((np.full(700, 1100), 0.93), (mixed, 0.98)):
+        bins, _, capacity = packing.best_fit(sizes, packing.CAPACITIES)
+        assert sizes.sum() >= least * capacity[np.unique(bins, return_index=True)[1]].sum()
+
+
 def test_empty_tables(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     none = spark.createDataFrame([], "id long, v array<long>")
