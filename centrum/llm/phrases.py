@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm.shards import key_grams, recurring, rewrite, shard, window_keys
+from centrum.llm.shards import first_copies, key_grams, recurring, rewrite, shard, window_keys
 from centrum.llm.windows import Words, groups, range_hashes, words
 from centrum.sources.paths import new_run_dir
 from centrum.sources.tables import read_table
@@ -47,14 +47,15 @@ def _whole(texts: pa.Table) -> tuple[np.ndarray, Words]:
 
 
 def _nominate(docs: pa.Table, keys: pa.Table) -> pa.Table:
-    """(hash, shard, id, start) of the shard's windows under recurring keys."""
+    """(hash, shard, id, row, start) of the shard's windows under recurring keys."""
     ids, w = _whole(docs)
+    rows = docs.column("row").to_numpy()
     first, key = _window_keys(w)
-    picked = first[np.isin(key.view(np.int64), keys.column("key").to_numpy())]
+    picked = first[np.isin(key.view(np.int64), keys.column("key").to_numpy()) & first_copies(rows)[w.text[first]]]
     origin = np.searchsorted(w.text, w.text[picked])
     hashes = range_hashes(w.data, w.starts[picked], w.ends[picked + WINDOW - 1]) if len(picked) else np.zeros(0, np.uint64)
     shard = np.full(len(picked), docs.column("shard")[0].as_py() if len(docs) else 0, np.int32)
-    return pa.table({"hash": hashes.view(np.int64), "shard": shard, "id": ids[w.text[picked]], "start": (picked - origin).astype(np.int32)})
+    return pa.table({"hash": hashes.view(np.int64), "shard": shard, "id": ids[w.text[picked]], "row": rows[w.text[picked]], "start": (picked - origin).astype(np.int32)})
 
 
 def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
@@ -70,19 +71,18 @@ def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
         code = (code + 256).astype(np.uint32)
         code[code >= 0xD800] += 0x800
         line = np.insert(code, begin[1:-1], 1).tobytes().decode("utf-32-le")
-        row = {int(x): i for i, x in enumerate(ids)}
-        here_id, here_start, first_id, first_start = (passages.column(c).to_numpy() for c in ("here_id", "here_start", "first_id", "first_start"))
+        text_of = {x: i for i, x in enumerate(docs.column("row").to_pylist())}
+        row, start, first_id = (passages.column(c).to_numpy() for c in ("row", "start", "first_id"))
         automaton = ahocorasick.Automaton()
-        for i, (x, s) in enumerate(zip(here_id.tolist(), here_start.tolist(), strict=True)):
-            at = begin[row[x]] + row[x] + s
+        for i, (x, s) in enumerate(zip(row.tolist(), start.tolist(), strict=True)):
+            at = begin[text_of[x]] + text_of[x] + s
             automaton.add_word(line[at : at + WINDOW], i)
         automaton.make_automaton()
         hits = np.array(list(automaton.iter(line)), np.int64).reshape(-1, 2)
         at, which = hits[:, 0] - WINDOW + 1, hits[:, 1]
         text = np.searchsorted(begin[1:-1] + np.arange(1, len(ids)), at, side="right")
         at = at - text  # back to word numbers
-        own, start = ids[text], at - begin[text]
-        later = (first_id[which] < own) | ((first_id[which] == own) & (first_start[which] < start))
+        later = (first_id[which] < ids[text]) | ~first_copies(text * len(passages) + which)  # hits come in order
         np.add.at(gone, at[later], 1)
         np.add.at(gone, at[later] + WINDOW, -1)
     keep = np.cumsum(gone)[:-1] == 0
@@ -106,14 +106,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
     sharded = shard(docs, key, text, ("n_words", "n_removed", "kept"))
     keys = recurring(sharded, _keys, across=False)
-    windows = sharded.drop("rest").groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(_nominate, "hash long, shard int, id long, start int")
+    windows = sharded.drop("rest").groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(_nominate, "hash long, shard int, id long, row long, start int")
     windows.write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
 
-    place = F.struct("id", "start")
-    confirmed = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last").select("hash", "first")
-    passages = windows.join(confirmed, "hash").groupBy("shard", "hash").agg(F.min(place).alias("here"), F.first("first").alias("first"))
-    passages = passages.select("shard", F.col("here.id").alias("here_id"), F.col("here.start").alias("here_start"), F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
+    place = F.struct("id", "row", "start")
+    confirmed = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last").select("hash", F.col("first.id").alias("first_id"))
+    passages = windows.join(confirmed, "hash").groupBy("shard", "hash").agg(F.min(F.struct("row", "start")).alias("here"), F.first("first_id").alias("first_id"))
+    passages = passages.select("shard", "here.row", "here.start", "first_id")
     return rewrite(sharded, passages, _remove, "n_words long, n_removed long, kept string")
 
 

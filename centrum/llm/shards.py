@@ -25,15 +25,24 @@ KEY_BITS = np.uint64((1 << 42) - 1)
 
 
 def shard(docs: DataFrame, key: str, text: str, replaced: tuple[str, ...] = ()) -> DataFrame:
-    """(shard, id, text, rest) with texts dealt evenly; null ids come before all others, null texts are empty.
+    """(shard, id, row, text, rest) with texts dealt evenly; null ids come before all others, null texts are empty.
 
-    ``rest`` holds the other columns, without those named in ``replaced``.
+    ``row`` is a hash of id and text, by which rows are dealt and found again:
+    many different texts may share an id.  ``rest`` holds the other columns, without those named in ``replaced``.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     shards = max(1, -(-size // BYTES_AT_ONCE))
     number = F.coalesce(F.col(key).cast("long"), F.lit(-(2**63)))
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text and c not in replaced])
-    return docs.select(F.pmod(F.xxhash64(number), F.lit(shards)).cast("int").alias("shard"), number.alias("id"), F.coalesce(text, F.lit("")).alias("text"), rest.alias("rest"))
+    named = docs.select(number.alias("id"), F.coalesce(text, F.lit("")).alias("text"), rest.alias("rest")).withColumn("row", F.xxhash64("id", "text"))
+    return named.select(F.pmod("row", F.lit(shards)).cast("int").alias("shard"), "id", "row", "text", "rest")
+
+
+def first_copies(rows: np.ndarray) -> np.ndarray:
+    """True for the first of equal entries."""
+    first = np.zeros(len(rows), bool)
+    first[np.unique(rows, return_index=True)[1]] = True
+    return first
 
 
 def rewrite(sharded: DataFrame, other: DataFrame, change: Callable[[pa.Table, pa.Table], pa.Table], added: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 
 
-from centrum.llm import bpe, language, near_copies, phrases, quality, suffixes, toxicity
+from centrum.llm import bpe, language, near_copies, phrases, quality, shards, suffixes, toxicity
 
 BLANK = r"[\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, kept string, shard int"
@@ -103,6 +103,35 @@ def test_repeated_strings_equal_a_sequential_pass(docs, texts, crowd, monkeypatc
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()} == want
 
 
+def test_texts_that_share_a_key_are_dealt_and_cut_one_by_one(spark, monkeypatch):
+    rng = random.Random(11)
+    some = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    passage = some(30)
+    ids = [None] * 8 + [1, 2, 3] + [5] * 8
+    rows = [(i, f"{some(rng.randint(3, 30))} {passage} {some(5)}" if n % 2 else some(40)) for n, i in enumerate(ids)]
+    rows += [rows[-1], (6, passage), (6, some(25) + " " + passage), (7, f"{passage} {passage}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(shards, "BYTES_AT_ONCE", 1_000)
+    assert shards.shard(docs.filter("doc_id IS NULL"), "doc_id", "text").select("shard").distinct().count() > 1
+
+    def want(text_windows, size):
+        key = lambda i: -1 if i is None else i
+        held = [(key(i), text_windows(t)) for i, t in rows]
+        least = {}
+        for i, windows in held:
+            for w in windows:
+                least[w] = min(least.get(w, i), i)
+        for i, windows in held:
+            first = {w: s for s, w in reversed(list(enumerate(windows)))}
+            yield i, len({s + k for s, w in enumerate(windows) if least[w] < i or (size == 20 and first[w] < s) for k in range(size)})
+
+    words = lambda t: [tuple(split(t)[s : s + 20]) for s in range(len(split(t)) - 19)]
+    found = phrases.remove_repeats(docs).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_removed) for r in found) == sorted(want(words, 20))
+    found = suffixes.remove_repeats(docs).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_removed) for r in found) == sorted(want(lambda t: [t[s : s + 50] for s in range(len(t) - 49)], 50))
+
+
 def test_suffixes_are_sorted_with_their_common_prefixes():
     rng = random.Random(3)
     segments = [bytes(rng.choice(b"ab\x00\xff") for _ in range(rng.randint(3, 15))) for _ in range(80)]
