@@ -63,6 +63,16 @@ def test_near_copies_equal_all_pairs(docs, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_are_linked_whatever_keys_they_share(spark):
+    rng = random.Random(8)
+    some = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    pairs = [(t, t + " " + some(1)) for t in (some(60) for _ in range(6))]
+    rows = [(None if i < 3 else 7, near) for i, (near, _) in enumerate(pairs)] + [(None if i < 2 else 100 + i, far) for i, (_, far) in enumerate(pairs)]
+    found = near_copies.link(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, None)] * 4 + [(None, 102), (102, 102)] + [(7, 7)] * 3 + [(i, 7) for i in (103, 104, 105)]
+    assert collections.Counter((r.doc_id, r.component_id) for r in found) == collections.Counter(want)
+
+
 def test_sketches_never_differ_in_more_bits_than_sets_in_shingles(texts):
     full = [t for t in texts.values() if t]
     (_, n, text, hashes), = near_copies.shingle_sets(pa.array(full))
