@@ -133,17 +133,19 @@ def learn_insults(rows: DataFrame, min_odds: float = 20.0, min_evidence: float =
 
     ``min_odds`` compares the share of toxic texts with a term to that of the
     others; ``min_evidence`` is the least log-likelihood ratio, so that rare
-    words don't pass by chance.  Texts with one opening count once.
+    words don't pass by chance.  Copies of a text with one label count once; only
+    case and white space may differ in them.
     """
-    rows = rows.filter("text IS NOT NULL AND toxic IS NOT NULL").groupBy(F.substring("text", 1, 120).alias("opening")).agg(F.max_by("text", F.xxhash64("text")).alias("text"), F.max("toxic").alias("toxic")).persist()
+    rows = rows.filter("text IS NOT NULL AND toxic IS NOT NULL").select("toxic", F.lower("text").alias("text"))
+    rows = rows.withColumn("copy", F.xxhash64(F.trim(F.regexp_replace("text", r"\s+", " ")))).dropDuplicates(["copy", "toxic"])
+    rows = rows.select("toxic", F.array_distinct(F.split("text", NOT_LETTERS)).alias("words")).persist()
     try:
         size = rows.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).first()
         n_bad, n_good = size.bad or 0, size.n - (size.bad or 0)
         if not n_bad or not n_good:
             return set()
-        words = F.array_distinct(F.split(F.lower("text"), NOT_LETTERS))
         starts = [_beginnings(n) for n in BEGINNINGS]
-        terms = rows.select("toxic", words.alias("words")).select("toxic", F.explode(F.concat("words", *starts)).alias("term")).filter("length(term) > 2")
+        terms = rows.select("toxic", F.explode(F.concat("words", *starts)).alias("term")).filter("length(term) > 2")
         bad, good = F.col("bad"), F.col("n") - F.col("bad")
         share = n_bad / (n_bad + n_good)
         part = lambda k, p: F.when(k > 0, k * F.log(k / (F.col("n") * p))).otherwise(0.0)

@@ -188,6 +188,15 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert sum(r.predicted for r in clean) <= 0.05 * len(clean)
 
 
+def test_insults_are_learned_from_texts_that_open_alike(spark):
+    # invented pages: one source puts the same banner on each, and only there the made-up insult "blorgnak" is used
+    banner = "Welcome to the forum of all forums. " * 5
+    rows = [(f"{banner} page{i} you are a blorgnak", 1) for i in range(20)] + [(f"{banner} page{i} about gardens", 0) for i in range(20, 60)]
+    rows += [(f"you frumious number{i}", 0) for i in range(60)] + [("the very same snarkling text", 1)] * 40
+    found = toxicity.learn_insults(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "blorgnak" in found and "snarkling" not in found
+
+
 def test_context_changes_a_clause():
     weigh = toxicity.clause_weight
     assert weigh("NI") < weigh("RI") < weigh("I") < weigh("YI")  # negated, reported, plain, aimed at somebody
