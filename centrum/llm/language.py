@@ -25,6 +25,8 @@ from centrum.sources.tables import read_table
 
 UNKNOWN = "und"
 LONGEST_GRAM = 4
+#: Three-letter pieces that a text needs before it can be said to be in no known language.
+LEAST_GRAMS = 20
 #: Scores of unseen words kept per task before the memory is emptied.
 MAX_REMEMBERED = 500_000
 
@@ -147,6 +149,56 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", out: tup
     return rows.select("rest.*", F.col("found.lang_pred").alias(out[0]), F.col("found.score").alias(out[1]))
 
 
+def _explainer(shared):
+    """The task-side function: texts to their evidence.  ``shared`` broadcasts the model's fields."""
+    split = re.compile(WORD)
+    known: dict[str, np.ndarray] = {}
+
+    def explain(texts: pa.Array) -> pa.Array:
+        model = SimpleNamespace(**shared.value)
+        least, out = model.gram_scores.min(axis=0), []
+
+        def weigh(word: str) -> np.ndarray:
+            padded = f" {word} "
+            grams = [padded[i : i + 3] for i in range(len(padded) - 2)]
+            return np.append(sum(model.gram_scores[model.grams[g]] if g in model.grams else least for g in grams), len(grams))
+
+        for text in texts.to_pylist():
+            if len(known) > MAX_REMEMBERED:
+                known.clear()
+            words = split.findall(text.lower()) if text else []
+            for word in words:
+                if word not in known:
+                    known[word] = weigh(word)
+            total = np.sum([known[w] for w in words], axis=0) if words else np.zeros(1)
+            out.append(float(total[:-1].max() / total[-1]) if total[-1] >= LEAST_GRAMS else None)
+        return pa.array(out, pa.float64())
+
+    return explain
+
+
+def evidence(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """How well the language that explains a text best does so: mean log-frequency of the three-letter pieces of its words.
+
+    Null for texts with too few of them to tell.
+    """
+    return F.arrow_udf(_explainer(spark.sparkContext.broadcast(vars(model))), "double")(text)
+
+
+def least_evidence(labelled: DataFrame, model: LanguageModel, text: str = "text", max_docs: int = 5_000) -> float:
+    """The evidence below which a text is in none of the model's languages.
+
+    It lies a third of the way from nearly all ``labelled`` texts, which the
+    model should not have learned from, to the same texts read backwards.
+    Those have the letters of the languages, but not their words.
+    """
+    rows = bounded(labelled.select(F.col(text).alias("text")), max_docs, "text")
+    spark = labelled.sparkSession
+    both = rows.select(evidence(spark, model, F.col("text")).alias("own"), evidence(spark, model, F.reverse("text")).alias("backwards"))
+    own, backwards = both.agg(F.percentile("own", 0.01), F.percentile("backwards", 0.5)).first()
+    return float("-inf") if own is None else own - max(own - backwards, 0.0) / 3
+
+
 def identify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from those outside the held-out fold.
 
