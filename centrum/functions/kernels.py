@@ -65,6 +65,40 @@ def nearest(X: np.ndarray, C: np.ndarray, second: bool = False):
     return (idx, d1, idx2, d2) if second else (idx, d1)
 
 
+#: Rows that share one list of candidates, and the least number of centroids for which lists pay off.
+BLOCK_ROWS, MANY = 256, 32
+
+
+def nearest_in_blocks(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The same as :func:`nearest`, and how many distances it took.
+
+    Every block of rows has a bounding box.  A centroid whose least distance to
+    the box exceeds another one's greatest distance is nearest to none of its
+    rows, and is left out for the whole block.  The bounds are rounded like the
+    distances themselves, so ties come out alike.  Rows should be in an order
+    that keeps near ones together.
+    """
+    idx, dist, taken = np.empty(len(X), np.int64), np.empty(len(X)), 0
+    begins = np.arange(0, len(X), BLOCK_ROWS)
+    if not len(begins):
+        return idx, dist, taken
+    low, high = np.minimum.reduceat(X, begins), np.maximum.reduceat(X, begins)
+    near, far = np.zeros((len(begins), len(C))), np.zeros((len(begins), len(C)))
+    for j in range(C.shape[1]):
+        a, b = low[:, j, None] - C[:, j], C[:, j] - high[:, j, None]
+        gap, reach = np.maximum(np.maximum(a, b), 0), np.maximum(-a, -b)
+        near += gap * gap
+        far += reach * reach
+    candidates = near <= far.min(axis=1)[:, None]
+    for at, mine in zip(begins.tolist(), candidates, strict=True):
+        ids, rows = np.flatnonzero(mine), slice(at, at + BLOCK_ROWS)
+        d = squared_distances(X[rows], C[ids])
+        best = d.argmin(axis=1)
+        idx[rows], dist[rows] = ids[best], d[np.arange(len(d)), best]
+        taken += d.size
+    return idx, dist, taken
+
+
 def to_matrix(columns: Sequence[pa.Array], n: int) -> np.ndarray:
     """Stack Arrow columns into an (m, n) float64 matrix.
 
@@ -162,13 +196,14 @@ def partial_stats(model, cols: Sequence[str], weight: str | None = None):
             if b.num_rows == 0:
                 continue
             X = to_matrix([b.column(c) for c in cols], n)
-            i, d = nearest(X, C)
-            cnt += np.bincount(i, minlength=k)
+            i, d = nearest_in_blocks(X, C)[:2] if k >= MANY else nearest(X, C)
+            rows = np.bincount(i, minlength=k)
+            cnt += rows
             sse += np.bincount(i, weights=d, minlength=k)
-            w = b.column(weight).to_numpy() if weight else np.ones(len(X))
-            total += np.bincount(i, weights=w, minlength=k)
+            w = b.column(weight).to_numpy() if weight else None
+            total += rows if w is None else np.bincount(i, weights=w, minlength=k)
             for j in range(n):
-                sums[j] += np.bincount(i, weights=X[:, j] * w, minlength=k)
+                sums[j] += np.bincount(i, weights=X[:, j] if w is None else X[:, j] * w, minlength=k)
         keep = cnt > 0
         if keep.any():
             arrays = [

@@ -431,6 +431,34 @@ SELECT vector_id, cluster, d AS sq_dist FROM (
 """
 
 
+_NEAREST_VECTORS = "WITH nearest AS (" + ASSIGN_NEAREST_CENTROID_SQL.replace("p.line_id, p.vector_id,", "p.*,").replace(
+    "SELECT vector_id, cluster, d AS sq_dist FROM", "SELECT * FROM") + ")"
+
+SILHOUETTE_BY_CLUSTER_SQL = _NEAREST_VECTORS + f"""
+, size AS (SELECT cluster, count(*) AS n FROM nearest GROUP BY cluster)
+, mean AS (
+  SELECT a.line_id, a.cluster, b.cluster AS other, sum(sqrt({" + ".join(f"(a.x{j} - b.x{j}) * (a.x{j} - b.x{j})" for j in range(8))})) AS d
+  FROM nearest a, nearest b GROUP BY ALL)
+, ab AS (
+  SELECT line_id, m.cluster, max(d / nullif(n - 1, 0)) FILTER (other = m.cluster) AS a, min(d / n) FILTER (other <> m.cluster) AS b
+  FROM mean m JOIN size ON size.cluster = other GROUP BY ALL)
+SELECT cluster, count(*) AS n_rows, avg(CASE WHEN greatest(a, b) > 0 AND a IS NOT NULL AND b IS NOT NULL THEN (b - a) / greatest(a, b) ELSE 0 END) AS mean_silhouette
+FROM ab GROUP BY cluster
+"""
+
+FIND_DENSE_AREAS_SQL = _POINTS.replace("WITH s", "WITH RECURSIVE s") + """
+, near AS (SELECT a.line_id AS a, b.line_id AS b, (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS d FROM pts a, pts b WHERE d <= 0.03)
+, core AS (SELECT a AS id FROM near GROUP BY a HAVING count(*) >= 5)
+, edge AS (SELECT a, b FROM near WHERE a IN (FROM core) AND b IN (FROM core))
+, walk AS (SELECT id AS a, id AS b FROM core UNION SELECT walk.a, edge.b FROM walk JOIN edge ON walk.b = edge.a)
+, least AS (SELECT a AS id, min(b) AS first FROM walk GROUP BY a)
+, area AS (SELECT id, dense_rank() OVER (ORDER BY first)::INTEGER AS area FROM least)
+, border AS (SELECT a AS id, min((d, area)) AS best FROM near JOIN area ON b = id WHERE a NOT IN (FROM core) GROUP BY a)
+SELECT line_id, CASE WHEN area IS NOT NULL THEN 'core' WHEN best IS NOT NULL THEN 'border' ELSE 'noise' END AS kind, coalesce(area, best[2]) AS area
+FROM pts LEFT JOIN area ON area.id = line_id LEFT JOIN border ON border.id = line_id
+"""
+
+
 def _sweep_row(label_sql: str, set_id: str) -> str:
     return f"""SELECT * FROM ({_fit_cte((5, 6), set_id)}
 SELECT {label_sql} AS key, (SELECT max(iter) FROM fit)::INTEGER AS rounds,
@@ -630,3 +658,11 @@ WITH RECURSIVE pts AS (
 CLUSTER_EMBEDDINGS_SQL = _fit_cte(tuple(range(64)), "", points=_embedding_points(), start_rows="start") + """
 SELECT vec_id, cluster FROM labels
 """
+
+# Uploaded lines take part with negative ids.
+MATCH_UPLOADS_TO_KNOWN_PLACES_SQL = _POINTS.replace(
+    "FROM city_lines", "FROM (SELECT line_id, line FROM city_lines UNION ALL SELECT -1 - upload_line_id, line FROM upload_lines)") + """
+SELECT -1 - u.line_id AS upload_line_id, p.line_id, (u.x - p.x) * (u.x - p.x) + (u.y - p.y) * (u.y - p.y) AS sq_dist
+FROM pts u JOIN pts p ON u.line_id < 0 AND p.line_id >= 0
+QUALIFY row_number() OVER (PARTITION BY u.line_id ORDER BY sq_dist, p.line_id) = 1
+"""
