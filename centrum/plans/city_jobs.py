@@ -125,6 +125,7 @@ def cluster_city_file(
     input_table: str = "city_lines",
     rounds_dir: str | None = None,
     on_round: Callable[[FitResult], None] | None = None,
+    strict: bool = True,
 ) -> DataFrame:
     """The whole job: fit chosen positions, save ``<output>-centroids``, write labeled text to ``output``.
 
@@ -133,7 +134,8 @@ def cluster_city_file(
     distinct usable points are sampled with ``seed``.  Earlier output is only
     replaced after the fit and the labeling have succeeded.  With ``rounds_dir``
     the centroids are saved there every round, and a stopped job continues from
-    them; ``on_round`` gets the fit as it stands after each round.  Returns ``line_id, labeled_line,
+    them; ``on_round`` gets the fit as it stands after each round.  Text in a chosen
+    field fails the job, or drops the line unless ``strict``.  Returns ``line_id, labeled_line,
     cluster``; the fit's rounds and convergence are in ``<output>-report``.
     """
     positions = _check_positions(positions)
@@ -146,7 +148,7 @@ def cluster_city_file(
     output = output or f"{paths.new_run_dir(spark, 'cluster_city_file')}/labeled"
     check_targets(spark, output, table_path(tables_dir, input_table), table_path(tables_dir, "centroid_sets"))
     lines = read_table(spark, tables_dir, input_table)
-    pts = usable_points(lines, positions, strict=True)
+    pts = usable_points(lines, positions, strict=strict)
     if start is None:
         start = sample_centroids(pts, k, seed, len(positions))
     result = resumable_fit(spark, pts, start, rounds_dir, on_round=on_round) if rounds_dir else lloyd.fit_dataframe(pts, start, on_round=on_round)

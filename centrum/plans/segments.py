@@ -2,7 +2,7 @@
 
 The fits follow the rules of every other fit; what differs is what a point is
 (a place instead of a line, a customer), how much it weighs, and which lines
-take part.
+take part: a line with text in a chosen field drops out.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def cluster_distinct_places(
     start = load_centroid_set(spark, tables_dir, start_set, dim=2)
     run = run_dir or paths.new_run_dir(spark, "cluster_distinct_places")
     latitude, longitude = (F.get("features", i) + F.lit(0.0) for i in range(2))
-    lines = city_points(spark, tables_dir, COORDINATES).withColumns({"latitude": latitude, "longitude": longitude})
+    lines = city_points(spark, tables_dir, COORDINATES, strict=False).withColumns({"latitude": latitude, "longitude": longitude})
     possible = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
     lines.filter(~possible).select("line_id", "line", "latitude", "longitude").write.mode("overwrite").parquet(f"{run}/quarantine")
     places = lines.filter(possible).groupBy("latitude", "longitude").agg(F.min("line_id").alias("line_id"), F.count("*").alias("n_lines"))
@@ -64,7 +64,7 @@ def population_weighted_centers(
     """
     start = load_centroid_set(spark, tables_dir, start_set, dim=2)
     run = run_dir or paths.new_run_dir(spark, "population_weighted_centers")
-    lines = city_points(spark, tables_dir, (*COORDINATES, 4)).withColumn("weight", F.get("features", 2)).filter("weight > 0")
+    lines = city_points(spark, tables_dir, (*COORDINATES, 4), strict=False).withColumn("weight", F.get("features", 2)).filter("weight > 0")
     cached = lloyd.prepare_points(lines, 2, k=start.k, weight="weight")
     try:
         result = lloyd.fit(cached, start)
@@ -79,7 +79,7 @@ def population_weighted_centers(
 
 def sample_start_rows(spark: SparkSession, tables_dir: str, k: int = 50, seed: int = 42) -> DataFrame:
     """``k`` usable lines as starting centroids; a place listed often is likelier to be drawn."""
-    rows = sample_rows(city_points(spark, tables_dir, COORDINATES), k, seed, "line_id")
+    rows = sample_rows(city_points(spark, tables_dir, COORDINATES, strict=False), k, seed, "line_id")
     return spark.createDataFrame([(i + 1, r[0], r[1]) for i, r in enumerate(rows)], "cluster int, line_id long, centroid array<double>")
 
 
@@ -91,7 +91,7 @@ def model_drift_by_day(spark: SparkSession, tables_dir: str, model_set: str = "c
     all lines of earlier days; null on the first day.
     """
     model = load_centroid_set(spark, tables_dir, model_set, dim=2)
-    lines = assign_clusters(city_points(spark, tables_dir, COORDINATES), model).select(_utc_day("arrived_at").alias("arrival_day"), "cluster", "sq_dist")
+    lines = assign_clusters(city_points(spark, tables_dir, COORDINATES, strict=False), model).select(_utc_day("arrived_at").alias("arrival_day"), "cluster", "sq_dist")
     counts = lines.groupBy("arrival_day", "cluster").agg(F.count("*").alias("n"), F.sum("sq_dist").alias("total"))
     days = counts.groupBy("arrival_day").agg(
         F.sum("n").alias("n_rows"), F.sum("total").alias("total"), F.map_from_entries(F.collect_list(F.struct("cluster", "n"))).alias("sizes")
@@ -113,7 +113,7 @@ def refresh_saved_model(
     squared distance is smaller.  Returns model, n_rows, mean_sq_dist, chosen.
     """
     saved = load_centroid_set(spark, tables_dir, model_set, dim=2)
-    lines, early = city_points(spark, tables_dir, COORDINATES), F.col("arrived_at") < F.lit(cutoff).cast("timestamp")
+    lines, early = city_points(spark, tables_dir, COORDINATES, strict=False), F.col("arrived_at") < F.lit(cutoff).cast("timestamp")
     refitted = lloyd.fit_dataframe(lines.filter(early), saved).model
     distances = [assign_column(m, "features")["sq_dist"].alias(name) for name, m in (("saved", saved), ("refitted", refitted))]
     score = lines.filter(~early).select(*distances).agg(F.count("*").alias("n"), F.avg("saved").alias("saved"), F.avg("refitted").alias("refitted")).first()
@@ -138,7 +138,7 @@ def restartable_city_file_job(
     def report(now) -> None:
         log.info("round %d: %d of %d centroids settled", now.rounds, now.history[-1].n_settled, now.model.k)
 
-    cluster_city_file(spark, tables_dir, output, start_set=start_set, rounds_dir=rounds_dir, on_round=report)
+    cluster_city_file(spark, tables_dir, output, start_set=start_set, rounds_dir=rounds_dir, on_round=report, strict=False)
     rounds = spark.read.parquet(rounds_dir)
     return rounds.select(F.col("round").cast("int"), "cluster", "centroid", "n_rows", (F.col("sq_shift") < lloyd.EPSILON).alias("settled"))
 

@@ -69,3 +69,30 @@ def latest_numbered(spark: SparkSession, folder: str, prefix: str, before: int |
             if before is None or n < before:
                 found.append(n)
     return max(found) if found else None
+
+
+def replace_together(spark: SparkSession, new: dict[str, str], mark: str) -> None:
+    """Give each finished folder in ``new`` its target's name; all of them, or none.
+
+    What a target held before is kept beside it as ``<target>-replaced-<mark>``.
+    """
+    steps = []
+    for folder, target in new.items():
+        if exists(spark, target):
+            steps.append((target, f"{target}-replaced-{mark}"))
+        steps.append((folder, target))
+    done = []
+    try:
+        for source, target in steps:
+            _rename(spark, source, target)
+            done.append((target, source))
+    except Exception:
+        for source, target in reversed(done):
+            _rename(spark, source, target)
+        raise
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _fs_and_path(spark, source)
+    if not fs.rename(path, _fs_and_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")

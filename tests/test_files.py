@@ -5,7 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from centrum.operators.model import CentroidModel
+from centrum.plans import results
 from centrum.plans.files import cluster_file, label_file
+from centrum.sources import paths
 from centrum.sources.models import load_model, save_model
 
 # Eight sample gazetteer lines (country, city, accent city, region, population, latitude, longitude).
@@ -107,3 +109,26 @@ def test_command_line_clusters_a_text_file(scratch):
     assert "converged" in done.stdout
     assert read_parts(f"{scratch}/out") == ["10,x,1", "10,x,1", "9,x,1"]
     assert os.path.exists(f"{scratch}/out-centroids/_SUCCESS")
+
+
+def test_failed_write_leaves_earlier_model_and_labels(spark, scratch, monkeypatch):
+    src, out = write(f"{scratch}/in/cities.txt", CITIES), f"{scratch}/out"
+    cluster_file(spark, src, out, 1, [5, 6])
+    model, lines = load_model(spark, f"{out}-centroids").centroids.tolist(), read_parts(out)
+    write(f"{scratch}/in/more.txt", "ad,x,X,07,,10,10\n")
+
+    def fail(*args, **kwargs):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(results, "write_labeled", fail)
+        with pytest.raises(OSError, match="made up"):
+            cluster_file(spark, f"{scratch}/in", out, 1, [5, 6])
+    real = paths._rename
+    with monkeypatch.context() as m:  # the last of four renames fails
+        m.setattr(paths, "_rename", lambda s, a, b: fail() if b == out and "-new-" in a else real(s, a, b))
+        with pytest.raises(OSError, match="made up"):
+            cluster_file(spark, f"{scratch}/in", out, 1, [5, 6])
+    assert load_model(spark, f"{out}-centroids").centroids.tolist() == model and read_parts(out) == lines
+    cluster_file(spark, f"{scratch}/in", out, 1, [5, 6])
+    assert load_model(spark, f"{out}-centroids").centroids.tolist() != model and len(read_parts(out)) == len(lines) + 1

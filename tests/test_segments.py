@@ -146,3 +146,13 @@ def test_minibatch_stream_resumes_between_deliveries(spark, scratch, monkeypatch
     with pytest.raises(Exception, match="stopped"):
         run("stopped")
     assert run("stopped") == whole and len(calls) == 4
+
+
+def test_header_line_drops_out(spark, small, scratch):
+    """A header among the lines, as uploads have it, must not fail these jobs."""
+    header = spark.sql("SELECT -1L AS line_id, 'f' AS file_name, 1 AS line_no, now() AS exported_at, now() AS arrived_at, 'Country,City,AccentCity,Region,Population,Latitude,Longitude' AS line")
+    spark.read.parquet(f"{small}/city_lines.parquet").unionByName(header).write.parquet(f"{scratch}/city_lines.parquet")
+    spark.read.parquet(f"{small}/centroid_sets.parquet").write.parquet(f"{scratch}/centroid_sets.parquet")
+    for job in (segments.cluster_distinct_places, segments.population_weighted_centers, segments.sample_start_rows, segments.refresh_saved_model, segments.restartable_city_file_job):
+        assert job(spark, scratch).count() == job(spark, small).count()
+    assert segments.model_drift_by_day(spark, scratch).agg({"n_rows": "sum"}).first() == segments.model_drift_by_day(spark, small).agg({"n_rows": "sum"}).first()
