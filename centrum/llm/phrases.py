@@ -1,8 +1,9 @@
 """Removal of repeated passages with Aho-Corasick automata.
 
-First, recurring passages are confirmed: of the 20-word windows that may recur,
-Spark counts the exact ones and keeps the earliest place of each.  Then every
-shard of documents compiles an automaton from the passages that occur in it,
+First, recurring passages are confirmed.  Neighbouring 20-word windows mostly
+share a key, so they travel as one run.  Where all runs under a key are equal,
+they recur as a whole; only the other keys' windows are looked at one by one.
+Spark keeps the earliest place of each passage.  Then every shard of documents compiles an automaton from the passages that occur in it,
 each taken once, and streams its documents through it to locate every
 occurrence.  Words are single characters to the automaton, so a passage is a
 short string.
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.llm.shards import first_copies, key_grams, recurring, rewrite, shard, window_keys
+from centrum.llm.shards import KEY_BITS, first_copies, key_grams, recurring, rewrite, shard, window_keys
 from centrum.llm.windows import Words, groups, range_hashes, words
 from centrum.sources.paths import new_run_dir
 from centrum.sources.tables import read_table
 
 WINDOW, GRAM = 20, 8
+#: Words of passages in one automaton, which has a character for each different one.
+WORDS_AT_ONCE = 1_000_000
 
 
 def _window_keys(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -46,16 +49,48 @@ def _whole(texts: pa.Table) -> tuple[np.ndarray, Words]:
     return texts.column("id").to_numpy(), words(np.frombuffer(b"".join(data), np.uint8), offsets)
 
 
-def _nominate(docs: pa.Table, keys: pa.Table) -> pa.Table:
-    """(hash, shard, id, row, start) of the shard's windows under recurring keys."""
+def _picked(docs: pa.Table, keys: pa.Table) -> tuple[np.ndarray, Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, words, and the first word, key and place in its text of each window under the given keys."""
     ids, w = _whole(docs)
-    rows = docs.column("row").to_numpy()
     first, key = _window_keys(w)
-    picked = first[np.isin(key.view(np.int64), keys.column("key").to_numpy()) & first_copies(rows)[w.text[first]]]
-    origin = np.searchsorted(w.text, w.text[picked])
-    hashes = range_hashes(w.data, w.starts[picked], w.ends[picked + WINDOW - 1]) if len(picked) else np.zeros(0, np.uint64)
-    shard = np.full(len(picked), docs.column("shard")[0].as_py() if len(docs) else 0, np.int32)
-    return pa.table({"hash": hashes.view(np.int64), "shard": shard, "id": ids[w.text[picked]], "row": rows[w.text[picked]], "start": (picked - origin).astype(np.int32)})
+    key = key.view(np.int64)
+    picked = np.isin(key, keys.column("key").to_numpy()) & first_copies(docs.column("row").to_numpy())[w.text[first]]
+    first = first[picked]
+    return ids, w, first, key[picked], first - np.searchsorted(w.text, w.text[first])
+
+
+def _placed(docs: pa.Table, ids: np.ndarray, text: np.ndarray, start: np.ndarray) -> dict:
+    shard = np.full(len(text), docs.column("shard")[0].as_py() if len(docs) else 0, np.int32)
+    return {"shard": shard, "id": ids[text], "row": docs.column("row").to_numpy()[text], "start": start.astype(np.int32)}
+
+
+def _runs(docs: pa.Table, keys: pa.Table) -> pa.Table:
+    """(key, hash, n, loops, shard, id, row, start): ``n`` consecutive windows that share a recurring key.
+
+    The key is the least gram of each window.  If it occurs once in the run, no
+    two of its windows are equal; otherwise the run ``loops``.
+    """
+    ids, w, first, key, start = _picked(docs, keys)
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (first[1:] != first[:-1] + 1) | (w.text[first[1:]] != w.text[first[:-1]])
+    begins = np.flatnonzero(new)
+    n, at = np.diff(np.append(begins, len(key))), first[begins]
+    hashes = range_hashes(w.data, w.starts[at], w.ends[at + n + WINDOW - 2]) if len(at) else np.zeros(0, np.uint64)
+    where, grams = w.windows(GRAM)
+    by_word = np.zeros(len(w.text) + 1, np.int64)
+    by_word[where] = (grams & KEY_BITS).view(np.int64)
+    inside = n + WINDOW - GRAM
+    run = np.repeat(np.arange(len(at)), inside)
+    gram = by_word[np.arange(len(run)) - np.repeat(np.cumsum(inside) - inside, inside) + at[run]]
+    loops = np.bincount(run[gram == key[begins][run]], minlength=len(at)) > 1
+    return pa.table({"key": key[begins], "hash": hashes.view(np.int64), "n": n.astype(np.int32), "loops": loops} | _placed(docs, ids, w.text[at], start[begins]))
+
+
+def _windows(docs: pa.Table, keys: pa.Table) -> pa.Table:
+    """(hash, shard, id, row, start) of every window under the given keys."""
+    ids, w, first, _, start = _picked(docs, keys)
+    hashes = range_hashes(w.data, w.starts[first], w.ends[first + WINDOW - 1]) if len(first) else np.zeros(0, np.uint64)
+    return pa.table({"hash": hashes.view(np.int64)} | _placed(docs, ids, w.text[first], start))
 
 
 def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
@@ -65,26 +100,32 @@ def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
     ids, w = _whole(docs)
     begin = np.searchsorted(w.text, np.arange(len(ids) + 1))
     gone = np.zeros(len(w.text) + 1, np.int64)
-    if len(passages):
-        # one character for each distinct word, from 256 on and without the surrogates; 1 lies between documents
-        _, code = np.unique(range_hashes(w.data, w.starts, w.ends), return_inverse=True)
-        code = (code + 256).astype(np.uint32)
+    text_of = {x: i for i, x in enumerate(docs.column("row").to_pylist())}
+    text = np.array([text_of[x] for x in passages.column("row").to_pylist()], np.int64)
+    start, first_id, size = (passages.column(c).to_numpy() for c in ("start", "first_id", "n"))
+    start, size = begin[text] + start, size + WINDOW - 1
+    _, word = np.unique(range_hashes(w.data, w.starts, w.ends), return_inverse=True) if len(start) else (None, start)
+    for part in np.split(np.arange(len(start)), np.flatnonzero(np.diff(np.cumsum(size) // WORDS_AT_ONCE)) + 1) if len(start) else ():
+        # one character for each distinct word of the passages, from 256 on and without the surrogates;
+        # 1 lies between documents, 2 is any other word
+        used = np.unique(np.concatenate([word[a : a + n] for a, n in zip(start[part].tolist(), size[part].tolist(), strict=True)]))
+        code = np.full(word.max() + 1, 2, np.uint32)
+        code[used] = np.arange(256, 256 + len(used))
         code[code >= 0xD800] += 0x800
-        line = np.insert(code, begin[1:-1], 1).tobytes().decode("utf-32-le")
-        text_of = {x: i for i, x in enumerate(docs.column("row").to_pylist())}
-        row, start, first_id = (passages.column(c).to_numpy() for c in ("row", "start", "first_id"))
+        line = np.insert(code[word], begin[1:-1], 1).tobytes().decode("utf-32-le")
         automaton = ahocorasick.Automaton()
-        for i, (x, s) in enumerate(zip(row.tolist(), start.tolist(), strict=True)):
-            at = begin[text_of[x]] + text_of[x] + s
-            automaton.add_word(line[at : at + WINDOW], i)
+        for i in part.tolist():
+            at = start[i] + np.searchsorted(begin[1:-1], start[i], side="right")
+            automaton.add_word(line[at : at + size[i]], i)
         automaton.make_automaton()
         hits = np.array(list(automaton.iter(line)), np.int64).reshape(-1, 2)
-        at, which = hits[:, 0] - WINDOW + 1, hits[:, 1]
-        text = np.searchsorted(begin[1:-1] + np.arange(1, len(ids)), at, side="right")
-        at = at - text  # back to word numbers
-        later = (first_id[which] < ids[text]) | ~first_copies(text * len(passages) + which)  # hits come in order
+        which = hits[:, 1]
+        at = hits[:, 0] - size[which] + 1
+        own = np.searchsorted(begin[1:-1] + np.arange(1, len(ids)), at, side="right")
+        at = at - own  # back to word numbers
+        later = (first_id[which] < ids[own]) | ~first_copies(own * len(passages) + which)  # hits come in order
         np.add.at(gone, at[later], 1)
-        np.add.at(gone, at[later] + WINDOW, -1)
+        np.add.at(gone, at[later] + size[which[later]], -1)
     keep = np.cumsum(gone)[:-1] == 0
     lengths = w.ends - w.starts + 1
     left = np.concatenate([[0], np.cumsum(np.where(keep, lengths, 0))])[begin]
@@ -106,14 +147,26 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
     sharded = shard(docs, key, text, ("n_words", "n_removed", "kept"))
     keys = recurring(sharded, _keys, across=False)
-    windows = sharded.drop("rest").groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(_nominate, "hash long, shard int, id long, row long, start int")
-    windows.write.parquet(f"{folder}/windows")
-    windows = spark.read.parquet(f"{folder}/windows")
 
-    place = F.struct("id", "row", "start")
+    def saved(name: str, found: DataFrame) -> DataFrame:
+        found.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def nominated(keys: DataFrame, step, columns: str) -> DataFrame:
+        return sharded.drop("rest").groupBy("shard").cogroup(keys.groupBy("shard")).applyInArrow(step, f"{columns}, shard int, id long, row long, start int")
+
+    place, kind = F.struct("id", "row", "start"), F.struct("hash", "n")
+    runs = saved("runs", nominated(keys, _runs, "key long, hash long, n int, loops boolean"))
+    ends = [f(c).alias(name) for c, names in ((place, ("first", "last")), (kind, ("least", "most"))) for f, name in zip((F.min, F.max), names, strict=True)]
+    known = saved("keys", runs.groupBy("key").agg(*ends, F.bool_or("loops").alias("loops")).filter("first < last OR loops").select("key", "first", (F.col("loops") | (F.col("least") != F.col("most"))).alias("mixed")))
+    whole = runs.join(known.filter("NOT mixed").select("key", F.col("first.id").alias("first_id")), "key")
+    whole = whole.groupBy("shard", "key").agg(F.min(F.struct("row", "start", "n")).alias("here"), F.first("first_id").alias("first_id"))
+
+    mixed = runs.join(known.filter("mixed").select("key"), "key", "left_semi").select("shard", "key").distinct()
+    windows = saved("windows", nominated(mixed, _windows, "hash long"))
     confirmed = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last").select("hash", F.col("first.id").alias("first_id"))
-    passages = windows.join(confirmed, "hash").groupBy("shard", "hash").agg(F.min(F.struct("row", "start")).alias("here"), F.first("first_id").alias("first_id"))
-    passages = passages.select("shard", "here.row", "here.start", "first_id")
+    single = windows.join(confirmed, "hash").groupBy("shard", "hash").agg(F.min(F.struct("row", "start", F.lit(1).alias("n"))).alias("here"), F.first("first_id").alias("first_id"))
+    passages = whole.drop("key").unionByName(single.drop("hash")).select("shard", "here.*", "first_id")
     return rewrite(sharded, passages, _remove, "n_words long, n_removed long, kept string")
 
 

@@ -98,6 +98,17 @@ def test_repeated_passages_equal_a_sequential_pass(docs, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in phrases.remove_repeats(docs).collect()} == want
 
 
+def test_passages_in_a_text_of_very_many_words(spark, monkeypatch):
+    # more different words than there are characters, made up here
+    passage = " ".join(f"p{i}" for i in range(25))
+    long = " ".join(f"{i:x}" for i in range(1_150_000))
+    rows = spark.createDataFrame([(1, f"{passage} one"), (2, f"{long} {passage}"), (3, " ".join(["go"] * 60))], "doc_id long, text string")
+    for size in (phrases.WORDS_AT_ONCE, 30):
+        monkeypatch.setattr(phrases, "WORDS_AT_ONCE", size)
+        got = {r.doc_id: (r.n_removed, r.kept) for r in phrases.remove_repeats(rows).collect()}
+        assert got == {1: (0, f"{passage} one"), 2: (25, long), 3: (59, "go")}
+
+
 @pytest.mark.parametrize("crowd", [1, 2_000])
 def test_repeated_strings_equal_a_sequential_pass(docs, texts, crowd, monkeypatch):
     monkeypatch.setattr(suffixes, "CROWD", crowd)
