@@ -26,6 +26,8 @@ from centrum.sources.tables import read_table
 WINDOW, GRAM = 20, 8
 #: Words of passages in one automaton, which has a character for each different one.
 WORDS_AT_ONCE = 1_000_000
+#: Windows joined to one passage at most, about.
+LONGEST = 10_000
 
 
 def _window_keys(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +95,23 @@ def _windows(docs: pa.Table, keys: pa.Table) -> pa.Table:
     return pa.table({"hash": hashes.view(np.int64)} | _placed(docs, ids, w.text[first], start))
 
 
+def _joined(start: np.ndarray, text: np.ndarray, first_id: np.ndarray, size: np.ndarray, once: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The passages with those that occur only once in the shard joined where one follows another.
+
+    Nothing else in the shard can match a part of them.  If the earliest place is
+    this one, there is nothing to remove, and they are left out.
+    """
+    late = first_id < ids[text]
+    order = np.flatnonzero(~once | late)
+    order = order[np.lexsort((start[order], once[order]))]
+    start, text, first_id, size, once = (c[order] for c in (start, text, first_id, size, once))
+    new = np.ones(len(start), bool)
+    # cut now and then, since an automaton takes a limited number of words
+    new[1:] = ~once[:-1] | (start[1:] != start[:-1] + size[:-1]) | (text[1:] != text[:-1]) | (start[1:] // LONGEST != start[:-1] // LONGEST)
+    begins = np.flatnonzero(new)
+    return start[begins], text[begins], first_id[begins], np.add.reduceat(size, begins) if len(begins) else size
+
+
 def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
     """Locate the shard's passages with one automaton and drop the words of all but the earliest occurrences."""
     import ahocorasick
@@ -102,8 +121,9 @@ def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
     gone = np.zeros(len(w.text) + 1, np.int64)
     text_of = {x: i for i, x in enumerate(docs.column("row").to_pylist())}
     text = np.array([text_of[x] for x in passages.column("row").to_pylist()], np.int64)
-    start, first_id, size = (passages.column(c).to_numpy() for c in ("start", "first_id", "n"))
-    start, size = begin[text] + start, size + WINDOW - 1
+    start, first_id, size, once = (passages.column(c).to_numpy(zero_copy_only=False) for c in ("start", "first_id", "n", "once"))
+    start, text, first_id, size = _joined(begin[text] + start, text, first_id, size, once, ids)
+    size = size + WINDOW - 1
     _, word = np.unique(range_hashes(w.data, w.starts, w.ends), return_inverse=True) if len(start) else (None, start)
     for part in np.split(np.arange(len(start)), np.flatnonzero(np.diff(np.cumsum(size) // WORDS_AT_ONCE)) + 1) if len(start) else ():
         # one character for each distinct word of the passages, from 256 on and without the surrogates;
@@ -123,7 +143,7 @@ def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
         at = hits[:, 0] - size[which] + 1
         own = np.searchsorted(begin[1:-1] + np.arange(1, len(ids)), at, side="right")
         at = at - own  # back to word numbers
-        later = (first_id[which] < ids[own]) | ~first_copies(own * len(passages) + which)  # hits come in order
+        later = (first_id[which] < ids[own]) | ~first_copies(own * len(start) + which)  # hits come in order
         np.add.at(gone, at[later], 1)
         np.add.at(gone, at[later] + size[which[later]], -1)
     keep = np.cumsum(gone)[:-1] == 0
@@ -160,13 +180,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ends = [f(c).alias(name) for c, names in ((place, ("first", "last")), (kind, ("least", "most"))) for f, name in zip((F.min, F.max), names, strict=True)]
     known = saved("keys", runs.groupBy("key").agg(*ends, F.bool_or("loops").alias("loops")).filter("first < last OR loops").select("key", "first", (F.col("loops") | (F.col("least") != F.col("most"))).alias("mixed")))
     whole = runs.join(known.filter("NOT mixed").select("key", F.col("first.id").alias("first_id")), "key")
-    whole = whole.groupBy("shard", "key").agg(F.min(F.struct("row", "start", "n")).alias("here"), F.first("first_id").alias("first_id"))
+    whole = whole.groupBy("shard", "key").agg(F.min(F.struct("row", "start", "n")).alias("here"), F.first("first_id").alias("first_id"), (F.count("*") == 1).alias("once"))
 
     mixed = runs.join(known.filter("mixed").select("key"), "key", "left_semi").select("shard", "key").distinct()
     windows = saved("windows", nominated(mixed, _windows, "hash long"))
     confirmed = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last").select("hash", F.col("first.id").alias("first_id"))
-    single = windows.join(confirmed, "hash").groupBy("shard", "hash").agg(F.min(F.struct("row", "start", F.lit(1).alias("n"))).alias("here"), F.first("first_id").alias("first_id"))
-    passages = whole.drop("key").unionByName(single.drop("hash")).select("shard", "here.*", "first_id")
+    single = windows.join(confirmed, "hash").groupBy("shard", "hash").agg(F.min(F.struct("row", "start", F.lit(1).alias("n"))).alias("here"), F.first("first_id").alias("first_id"), (F.count("*") == 1).alias("once"))
+    passages = whole.drop("key").unionByName(single.drop("hash")).select("shard", "here.*", "first_id", "once")
     return rewrite(sharded, passages, _remove, "n_words long, n_removed long, kept string")
 
 
