@@ -45,9 +45,8 @@ def _header(name: str, value: Column) -> Column:
 
 
 def _pieces(text: Column, size: int) -> Column:
-    """``text`` cut every ``size`` characters; an empty text has one empty piece."""
-    starts = F.sequence(F.lit(0), F.greatest(F.length(text) - 1, F.lit(0)), F.lit(size))
-    return F.transform(starts, lambda i: F.substring(text, i + 1, F.lit(size)))
+    """``text`` cut every ``size`` characters in one pass; an empty text has one empty piece."""
+    return F.when(text == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0)))
 
 
 def records(pages: DataFrame, min_revisit: int = 0) -> DataFrame:
@@ -101,6 +100,18 @@ def write_archives(pages: DataFrame, folder: str, min_revisit: int = 0) -> None:
     out.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
+def _unpacked(data: bytes) -> bytes:
+    """What all gzip members of a file hold; archives usually have one for each record."""
+    parts = []
+    while data:
+        member = zlib.decompressobj(31)
+        parts.append(member.decompress(data))
+        if not member.eof:
+            raise ValueError("an archive ends within a gzip member")
+        data = member.unused_data.lstrip(b"\0")
+    return b"".join(parts)
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records of whole archive files."""
     names = [f.split()[0] for f in RECORD.split(", ")]
@@ -111,13 +122,13 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for content in batch.column(0):
-            data, at, rows, size = zlib.decompress(content.as_py(), 31), 0, [], 0
+            data, at, rows, size = _unpacked(content.as_py()), 0, [], 0
             while at < len(data):
                 end = data.index(b"\r\n\r\n", at)
                 version, *lines = data[at:end].decode().split(CRLF)
                 if not version.startswith("WARC/"):
                     raise ValueError(f"no WARC record at byte {at}")
-                h = {k.lower(): v for k, _, v in (x.partition(": ") for x in lines)}
+                h = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
                 length = int(h["content-length"])
                 number = lambda name, h=h: int(h[name]) if name in h else None
                 rows.append((

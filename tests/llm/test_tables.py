@@ -1,8 +1,10 @@
 """Archives, vector search and packing on small rows made up here."""
 
 import base64
+import gzip
 import hashlib
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -29,6 +31,28 @@ def test_archives_return_every_payload(spark):
     assert not any(r.complete for r in lost.filter("page_id = 6").collect())
 
 
+def test_archives_with_one_gzip_member_per_record(spark, scratch):
+    # two invented records as other tools write them, padded at the end
+    blocks = [b"HTTP/1.1 200 OK\r\nContent-Length: 3\r\n\r\none", b"HTTP/1.1 200 OK\r\n\r\ntwo"]
+    head = "WARC/1.0\r\nWARC-Type:response\r\nWARC-Record-ID: <urn:{}>\r\nContent-Length: {}\r\n\r\n"
+    members = [gzip.compress(head.format(i, len(b)).encode() + b + b"\r\n\r\n") for i, b in enumerate(blocks)]
+    with open(f"{scratch}/made-up.warc.gz", "wb") as f:
+        f.write(b"".join(members) + b"\0" * 9)
+    rows = warc.payloads(warc.reassemble(warc.read_archives(spark, scratch))).collect()
+    assert {r.record_id: bytes(r.payload) for r in rows} == {"<urn:0>": b"one", "<urn:1>": b"two"}
+
+
+def test_pages_are_cut_in_linear_time(spark):
+    def seconds(size):
+        rows = spark.range(1).select(F.repeat(F.lit("é\n😀x"), size // 4).alias("t"))
+        began = time.monotonic()
+        assert rows.select(F.array_join(warc._pieces(F.col("t"), 1000), "") == F.col("t"), F.size(warc._pieces(F.col("t"), 1000))).first()[:] == (True, size // 1000)
+        return time.monotonic() - began
+
+    seconds(1_000_000)
+    assert seconds(8_000_000) < 10 * seconds(2_000_000) + 1
+
+
 def test_top_k_equals_all_products(spark):
     rng = random.Random(5)
     vectors = {i: [rng.randint(-3, 3) / 4 for _ in range(4)] for i in range(300)}
