@@ -1,4 +1,4 @@
-"""Models of places and customers, and the upkeep of a saved model.
+"""Models of places, customers and parts, and the upkeep of a saved model.
 
 The fits follow the rules of every other fit; what differs is what a point is
 (a place instead of a line, a customer), how much it weighs, and which lines
@@ -16,6 +16,7 @@ from centrum.functions.kernels import assign_column
 from centrum.functions.numbers import INFINITY
 from centrum.operators import lloyd
 from centrum.operators.assign import assign_clusters
+from centrum.operators.model import CentroidModel
 from centrum.operators.sampling import first_distinct, sample_rows
 from centrum.plans.city_jobs import cluster_city_file, write_fit_report
 from centrum.plans.common import COORDINATES, city_points
@@ -172,3 +173,22 @@ def segment_customers(spark: SparkSession, tables_dir: str, k: int = 10, run_dir
     model = lloyd.fit_dataframe(points, first_distinct(points, k, "o_custkey", len(measures))).model
     save_model(spark, model, f"{run}/model")
     return assign_clusters(points, model).select("o_custkey", *measures, "cluster")
+
+
+def group_parts_by_season(spark: SparkSession, tables_dir: str, k: int = 12, seed: int = 42, model_path: str | None = None) -> DataFrame:
+    """Group parts by the months in which they sell, whatever their volume.
+
+    A part is the percentage of its quantity shipped in each calendar month, all
+    years together.  Returns l_partkey, total_quantity, cluster and peak_month,
+    the month in which the cluster's parts sell most.
+    """
+    quantity, months = F.col("l_quantity").cast("double"), range(1, 13)
+    items = read_table(spark, tables_dir, "lineitem").select("l_partkey", F.month(F.to_date("l_shipdate")).alias("month"), quantity.alias("q"))
+    items = items.filter(F.col("l_partkey").isNotNull() & F.col("month").isNotNull() & (F.col("q") > 0) & (F.col("q") < INFINITY))
+    sold = items.groupBy("l_partkey").agg(F.sum("q").alias("total_quantity"), *[F.sum(F.when(F.col("month") == m, F.col("q")).otherwise(0.0)).alias(f"m{m}") for m in months])
+    points = sold.select("l_partkey", "total_quantity", F.array(*[100 * F.col(f"m{m}") / F.col("total_quantity") for m in months]).alias("features"))
+    start = [(i + 1, r[1]) for i, r in enumerate(sample_rows(points, k, seed, "l_partkey"))]
+    model = lloyd.fit_dataframe(points, CentroidModel.from_rows(start)).model
+    save_model(spark, model, model_path or f"{paths.new_run_dir(spark, 'group_parts_by_season')}/model")
+    peaks = F.lit((model.centroids.argmax(axis=1) + 1).tolist())
+    return assign_clusters(points, model).select("l_partkey", "total_quantity", "cluster", F.get(peaks, F.col("cluster") - 1).cast("int").alias("peak_month"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from centrum.operators import globe, silhouette, totals
+from centrum.operators import globe, outline, silhouette, totals
 from centrum.operators.density import dense_areas
 from centrum.plans import places
 from centrum.sources import paths
@@ -140,3 +140,30 @@ def test_refit_equals_a_plain_loop_over_cells(spark, small, usable):
     got = places.refit_from_cell_totals(spark, small).orderBy("cluster").collect()
     assert np.allclose([r.centroid for r in got], C)
     assert [r.n_rows for r in got] == np.bincount(nearest(), weights=w, minlength=50).astype(int).tolist()
+
+
+def inside(outline, points):
+    """True for points within or on a convex outline, give or take rounding."""
+    a, b = np.array(outline), np.roll(outline, -1, axis=0)
+    side = (b - a)[:, 0] * (points[:, None, 1] - a[:, 1]) - (b - a)[:, 1] * (points[:, None, 0] - a[:, 0])
+    return (side >= -1e-9).all(axis=1) | (side <= 1e-9).all(axis=1)
+
+
+def test_outlines_hold_all_points_of_a_cluster(spark, small, usable):
+    C = np.array([r[0] for r in duckdb.execute(f"SELECT centroid FROM read_parquet('{small}/centroid_sets.parquet') WHERE set_id = 'coordinates_k8_saved' ORDER BY cluster").fetchall()])
+    X = np.array([r[1:] for r in usable if abs(r[1]) <= 90 and abs(r[2]) <= 180])
+    own = ((X[:, None] - C[None]) ** 2).sum(2).argmin(1) + 1
+    rows = places.outline_clusters_for_map(spark, small).collect()
+    assert {r.cluster: r.n_rows for r in rows} == dict(zip(*map(list, np.unique(own, return_counts=True)), strict=True))
+    for r in rows:
+        mine = X[own == r.cluster]
+        assert inside(r.outline, mine).all() and {tuple(c) for c in r.outline} <= set(map(tuple, mine.tolist()))
+        lean = [i for i in range(len(r.outline)) if inside([c for j, c in enumerate(r.outline) if j != i], np.array([r.outline[i]]))[0]]
+        assert not lean or len(r.outline) < 4  # no corner could be left out
+
+
+def test_outlines_of_lines_and_single_points():
+    assert outline.corners(np.array([[1.0, 1.0], [1.0, 1.0]])).tolist() == [[1, 1]]
+    assert outline.corners(np.array([[0.0, 0.0], [2.0, 2.0], [1.0, 1.0], [2.0, 2.0]])).tolist() == [[0, 0], [2, 2]]
+    square = np.array([[x, y] for x in range(4) for y in range(4)], float)
+    assert len(outline.corners(square)) == 4 and outline.area(outline.corners(square)) == 9

@@ -156,3 +156,16 @@ def test_header_line_drops_out(spark, small, scratch):
     for job in (segments.cluster_distinct_places, segments.population_weighted_centers, segments.sample_start_rows, segments.refresh_saved_model, segments.restartable_city_file_job):
         assert job(spark, scratch).count() == job(spark, small).count()
     assert segments.model_drift_by_day(spark, scratch).agg({"n_rows": "sum"}).first() == segments.model_drift_by_day(spark, small).agg({"n_rows": "sum"}).first()
+
+
+def test_seasons_equal_a_plain_loop(spark, small, duck, scratch):
+    rows = duck.execute(f"""
+        SELECT l_partkey, sum(l_quantity::DOUBLE) AS total, {", ".join(f"100 * coalesce(sum(l_quantity::DOUBLE) FILTER (month(l_shipdate::DATE) = {m}), 0) / total" for m in range(1, 13))}
+        FROM read_parquet('{small}/lineitem.parquet')
+        WHERE l_partkey IS NOT NULL AND l_shipdate IS NOT NULL AND l_quantity > 0 AND isfinite(l_quantity::DOUBLE)
+        GROUP BY l_partkey ORDER BY md5('42:' || l_partkey)""").fetchall()
+    X = np.array([r[2:] for r in rows])
+    C, own = plain_fit(X, X[:12])
+    got = {r.l_partkey: (r.total_quantity, r.cluster, r.peak_month) for r in segments.group_parts_by_season(spark, small, model_path=f"{scratch}/model").collect()}
+    assert got == {r[0]: (r[1], int(c) + 1, int(C[c].argmax()) + 1) for r, c in zip(rows, own, strict=True)}
+    assert load_model(spark, f"{scratch}/model").k == 12
