@@ -87,7 +87,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", max_docs: i
 
 def _scorer(shared):
     """The task-side function: texts to (lang_pred, score).  ``shared`` broadcasts the model's fields."""
-    letter, split = re.compile(r"[^\W\d_]"), re.compile(WORD)
+    import regex
+
+    letter, letters, split = regex.compile(r"\p{L}"), regex.compile(r"[\p{L}\p{M}]+"), re.compile(WORD)
     out = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
     class Rows(dict):
@@ -120,7 +122,8 @@ def _scorer(shared):
         for text in texts.to_pylist():
             if rows is None or rows.used > len(model.words) + MAX_REMEMBERED:
                 rows = Rows(model)
-            words = split.findall(text.lower()) if text and letter.search(text) else []
+            # letters among the signs that divide words, like the one in 1º, count if there is nothing else
+            words = split.findall(text.lower()) or letters.findall(text.lower()) if text and letter.search(text) else []
             if not words or not model.languages:
                 langs.append(UNKNOWN)
                 found.append(0.0)

@@ -199,6 +199,13 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert sum(r.predicted for r in clean) <= 0.05 * len(clean)
 
 
+def test_only_texts_without_a_letter_have_no_language(spark):
+    model = language.fit(spark.createDataFrame([(i, "the cat and the dog", "en") for i in range(5)] + [(9, "le chat et le chien", "fr")], "doc_id long, text string, lang string"))
+    texts = ["µ 12", "1º", "々", "①", "12 ½ !", "", None, "the dog"]
+    got = language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in got] == [False, False, False, True, True, True, True, False]
+
+
 def test_insults_are_learned_from_texts_that_open_alike(spark):
     # invented pages: one source puts the same banner on each, and only there the made-up insult "blorgnak" is used
     banner = "Welcome to the forum of all forums. " * 5
