@@ -73,7 +73,9 @@ def test_silhouettes_over_many_blocks_equal_all_pairs(spark):
         a, b = mean.pop(own[i]), min(mean.values())
         want[own[i], *X[i]] = 0 if own[i] == 9 else (b - a) / max(a, b)
     rows = spark.createDataFrame([(int(c), x.tolist()) for c, x in zip(own, X, strict=True)], "cluster int, features array<double>")
-    got = {(r.cluster, *r.features): r.silhouette for r in silhouette.silhouettes(rows, 2, block=40).collect()}
+    found = silhouette.silhouettes(rows, 2, block=40)
+    got = {(r.cluster, *r.features): r.silhouette for r in found.collect()}
+    assert found.count() == len(got)  # also when Spark needs no column of the result
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
