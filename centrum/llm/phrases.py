@@ -166,7 +166,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
     sharded = shard(docs, key, text, ("n_words", "n_removed", "kept"))
-    keys = recurring(sharded, _keys, across=False)
+    keys = recurring(sharded, _keys)
 
     def saved(name: str, found: DataFrame) -> DataFrame:
         found.write.parquet(f"{folder}/{name}")

@@ -86,8 +86,8 @@ def key_grams(grams: np.ndarray, owner: np.ndarray, reach: int) -> tuple[np.ndar
     return owner[chosen], grams[chosen] & KEY_BITS
 
 
-def recurring(sharded: DataFrame, keys_of: Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]], across: bool) -> DataFrame:
-    """(shard, key) of the keys that occur in several places; ``across``: in several documents.
+def recurring(sharded: DataFrame, keys_of: Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]) -> DataFrame:
+    """(shard, key) of the keys that occur in several places.
 
     ``keys_of`` yields (first row, text, key) for consecutive texts, as ``key_grams`` gives them.
     """
@@ -106,5 +106,4 @@ def recurring(sharded: DataFrame, keys_of: Callable[[pa.Array], Iterator[tuple[i
     named = sharded.select("shard", "id", "text").mapInArrow(name, "key long, id long, shard int, again boolean")
     group = Window.partitionBy("key")
     seen = named.select("*", F.min("id").over(group).alias("lo"), F.max("id").over(group).alias("hi"))
-    several = F.col("lo") < F.col("hi")
-    return seen.filter(several if across else several | F.col("again")).select("shard", "key").distinct()
+    return seen.filter("lo < hi OR again").select("shard", "key").distinct()
