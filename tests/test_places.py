@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from centrum.functions import kernels
 from centrum.operators import globe, outline, silhouette, totals
 from centrum.operators.density import dense_areas
 from centrum.plans import places
@@ -80,6 +81,16 @@ def test_silhouettes_over_many_blocks_equal_all_pairs(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_distance_sums_hold_for_equal_and_far_off_points():
+    rng = np.random.default_rng(4)
+    X, Y, v, w = rng.normal(size=(300, 8)) + 1e6, rng.normal(size=(1500, 8)) + 1e6, rng.random(300), rng.random(1500)
+    Y[:200], Y[1400] = X[:200], 1e9
+    d = np.sqrt(((X[:, None] - Y[None]) ** 2).sum(axis=2))
+    to_x, to_y = kernels.distance_sums(X, Y, v, w)
+    assert np.allclose(to_x, d @ w, rtol=1e-12) and np.allclose(to_y, v @ d, rtol=1e-12)
+    assert kernels.distance_sums(X[:1], X[:1], v[:1], w[:1])[0] == 0
+
+
 def test_globe_clusters_equal_a_plain_loop(spark, small, usable, scratch):
     rows = [r for r in usable if abs(r[1]) <= 90 and abs(r[2]) <= 180]
     order = duckdb.connect().execute("SELECT unnest(?) AS i ORDER BY md5('42:' || i) LIMIT 50", [[r[0] for r in rows]]).fetchall()
