@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centrum.functions.kernels import squared_distances, to_matrix
+from centrum.functions.kernels import distance_sums, squared_distances, to_matrix
 from centrum.functions.numbers import split_line
 from centrum.operators import lloyd
 from centrum.operators.assign import assign_clusters
@@ -355,10 +355,6 @@ def _leaf(splits) -> F.Column:
 # ---------------------------------------------------------------- silhouette
 
 
-#: Distances that a task holds at once.
-SILHOUETTE_CELLS = 1_000_000
-
-
 def approx_silhouette(
     spark: SparkSession, tables_dir: str, model_set: str = "vectors_k12", sample_per_cluster: int = 4000, seed: int = 5
 ) -> DataFrame:
@@ -398,10 +394,8 @@ def approx_silhouette(
         X = to_matrix([v], n)
         own = np.searchsorted(ids_arr, cl.to_numpy(zero_copy_only=False))
         us = u.to_numpy(zero_copy_only=False)
-        # a few rows at a time, so that memory does not grow with the samples
-        step = max(1, SILHOUETTE_CELLS // max(map(len, S.values())))
-        parts = [X[at : at + step] for at in range(0, len(X), step)]
-        sums = np.column_stack([np.concatenate([np.sqrt(squared_distances(part, S[c])).sum(axis=1) for part in parts]) for c in ids]) if parts else np.empty((0, len(ids)))
+        one = np.ones(len(X))
+        sums = np.column_stack([distance_sums(X, S[c], one, np.ones(len(S[c])))[0] for c in ids])
         rows = np.arange(len(X))
         in_sample = full_arr[own] | (us < cut_arr[own])
         m_own = sample_n[own] - in_sample
