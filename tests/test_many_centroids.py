@@ -54,3 +54,14 @@ def test_tree_without_centroids(spark):
     none = build_tree(spark.createDataFrame([], "id long, centroid array<double>"), 2)
     points = spark.createDataFrame([(1, [0.0, 0.0])], "row int, features array<double>")
     assert [tuple(r)[2:] for r in nearest_centroids(points, none).collect()] == [(None, None)]
+
+
+def test_leaves_hold_every_centroid_once_and_name_one_of_them(spark):
+    places = [[float(i * 37 % 101), float(i * 53 % 89)] for i in range(500)]
+    levels = build_tree(spark.createDataFrame(list(enumerate(places)), "id long, centroid array<double>"), 2, 8)
+    leaves = levels[-1].collect()
+    assert sorted(m.id for r in leaves for m in r.members) == list(range(500))
+    assert sorted(r.node for r in leaves) == list(range(len(leaves))) and all(len(r.members) <= 8 for r in leaves)
+    assert all(r.one in [m.centroid for m in r.members] for r in leaves)
+    for level in levels:
+        assert all(a <= x <= b for r in level.collect() for a, x, b in zip(r.low, r.one, r.high, strict=True))
