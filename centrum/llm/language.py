@@ -29,6 +29,8 @@ LONGEST_GRAM = 4
 LEAST_GRAMS = 20
 #: Scores of unseen words kept per task before the memory is emptied.
 MAX_REMEMBERED = 500_000
+#: The same for the evidence of words, which takes more memory each.
+MAX_WEIGHED = 100_000
 
 
 @dataclass
@@ -167,7 +169,7 @@ def _explainer(shared):
             return np.append(sum(model.gram_scores[model.grams[g]] if g in model.grams else least for g in grams), len(grams))
 
         for text in texts.to_pylist():
-            if len(known) > MAX_REMEMBERED:
+            if len(known) > MAX_WEIGHED:
                 known.clear()
             words = split.findall(text.lower()) if text else []
             for word in words:
@@ -188,16 +190,16 @@ def evidence(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     return F.arrow_udf(_explainer(spark.sparkContext.broadcast(vars(model))), "double")(text)
 
 
-def least_evidence(labelled: DataFrame, model: LanguageModel, text: str = "text", max_docs: int = 5_000) -> float:
+def least_evidence(labelled: DataFrame, model: LanguageModel, text: str = "text") -> float:
     """The evidence below which a text is in none of the model's languages.
 
     It lies a third of the way from nearly all ``labelled`` texts, which the
     model should not have learned from, to the same texts read backwards.
     Those have the letters of the languages, but not their words.
     """
-    rows = bounded(labelled.select(F.col(text).alias("text")), max_docs, "text")
     spark = labelled.sparkSession
-    both = rows.select(evidence(spark, model, F.col("text")).alias("own"), evidence(spark, model, F.reverse("text")).alias("backwards"))
+    # rounded, so that the percentiles of any number of texts come from a bounded number of values
+    both = labelled.select(*[F.round(evidence(spark, model, t), 4).alias(c) for c, t in (("own", F.col(text)), ("backwards", F.reverse(text)))])
     own, backwards = both.agg(F.percentile("own", 0.01), F.percentile("backwards", 0.5)).first()
     return float("-inf") if own is None else own - max(own - backwards, 0.0) / 3
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 
 from centrum.llm import bpe, language, near_copies, phrases, quality, shards, suffixes, toxicity
@@ -229,3 +230,15 @@ def test_empty_tables(spark):
     odd = spark.createDataFrame([("some words",), (None,), ("12 !",)], "text string")
     assert {r.lang_pred for r in language.identify(odd, model).collect()} == {"und"}
     assert toxicity.fit(spark.createDataFrame([], "text string, toxic int")).insults == set()
+
+
+def test_every_labelled_text_counts_for_the_least_evidence(spark):
+    """Texts made up from a few words, more than a sample would hold."""
+    rng = np.random.default_rng(7)
+    known, odd = ["the", "house", "stands", "near", "river", "under", "green", "trees"], ["qwrtz", "xkvjq", "zzgph"]
+    texts = [(" ".join(rng.choice(known + odd * int(i % 90 == 0), 12)), "en") for i in range(7_000)]
+    rows = spark.createDataFrame(texts, "text string, lang string")
+    model = language.fit(rows.limit(500))
+    found = rows.select(language.evidence(spark, model, F.col("text")), language.evidence(spark, model, F.reverse("text"))).collect()
+    own, backwards = np.percentile([r[0] for r in found], 1), np.median([r[1] for r in found])
+    assert abs(language.least_evidence(rows, model) - (own - (own - backwards) / 3)) < 2e-4
