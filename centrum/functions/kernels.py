@@ -72,6 +72,28 @@ def distance_sums(X: np.ndarray, Y: np.ndarray, v: np.ndarray, w: np.ndarray) ->
     return to_x, to_y
 
 
+#: From this many rows on, whole columns are compared with one centroid after the other.
+MANY_ROWS = 1_000
+
+
+def _nearest_by_column(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same as :func:`nearest`: one distance per row at a time is much faster than short rows of a matrix."""
+    columns, kind = np.ascontiguousarray(X.T), np.min_scalar_type(len(C))
+    least, idx = np.full(len(X), np.inf), np.zeros(len(X), kind)
+    d, t, less = np.empty(len(X)), np.empty(len(X)), np.empty(len(X), bool)
+    for i, centroid in enumerate(C):
+        np.subtract(columns[0], centroid[0], out=d)
+        np.multiply(d, d, out=d)
+        for column, c in zip(columns[1:], centroid[1:], strict=True):
+            np.subtract(column, c, out=t)
+            np.multiply(t, t, out=t)
+            np.add(d, t, out=d)
+        np.less(d, least, out=less)
+        np.minimum(d, least, out=least)
+        np.maximum(idx, less * kind.type(i), out=idx)  # i only grows
+    return idx.astype(np.int64), least
+
+
 def nearest(X: np.ndarray, C: np.ndarray, second: bool = False):
     """Index of the nearest centroid and its squared distance for each row.
 
@@ -80,6 +102,8 @@ def nearest(X: np.ndarray, C: np.ndarray, second: bool = False):
     """
     m = X.shape[0]
     k = C.shape[0]
+    if m >= MANY_ROWS and not second:
+        return _nearest_by_column(X, C)
     idx = np.empty(m, dtype=np.int64)
     d1 = np.empty(m, dtype=np.float64)
     idx2 = np.full(m, -1, dtype=np.int64)

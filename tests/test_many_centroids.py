@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from centrum.functions.kernels import nearest, nearest_in_blocks
+from centrum.functions.kernels import MANY_ROWS, nearest, nearest_in_blocks, squared_distances
 from centrum.operators import lloyd
 from centrum.operators.model import CentroidModel
 from centrum.operators.nearest import build_tree, nearest_centroids
@@ -65,3 +65,13 @@ def test_leaves_hold_every_centroid_once_and_name_one_of_them(spark):
     assert all(r.one in [m.centroid for m in r.members] for r in leaves)
     for level in levels:
         assert all(a <= x <= b for r in level.collect() for a, x, b in zip(r.low, r.one, r.high, strict=True))
+
+
+@pytest.mark.parametrize("k, n", [(1, 1), (12, 2), (300, 8)])
+def test_many_rows_choose_the_same_centroids(k, n):
+    rng = np.random.default_rng(k)
+    C, X = np.round(rng.uniform(-9, 9, (k, n)), 1), np.round(rng.uniform(-9, 9, (2 * MANY_ROWS, n)), 1)
+    C[k // 2] = C[0]  # ties
+    d = squared_distances(X, C)
+    idx, least = nearest(X, C)
+    assert np.array_equal(idx, d.argmin(axis=1)) and np.array_equal(least, d.min(axis=1))
