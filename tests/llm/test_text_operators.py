@@ -125,6 +125,20 @@ def test_repeated_strings_equal_a_sequential_pass(docs, texts, crowd, monkeypatc
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()} == want
 
 
+def test_steps_leave_nothing_shuffled_behind(spark):
+    """Invented texts: half of each is shared, so that many windows are named and cut out."""
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    shared = some(1_000)
+    docs = spark.createDataFrame([(i, some(1_000) + shared) for i in range(300)], "doc_id long, text string").repartition(4).persist()
+    docs.count()
+    files = lambda: {f.getPath(): f.length() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()) if "shuffle" in f.getName()}
+    before = files()
+    suffixes.remove_repeats(docs)
+    assert sum(size for path, size in files().items() if path not in before) < 20_000
+    docs.unpersist()
+
+
 def test_texts_that_share_a_key_are_dealt_and_cut_one_by_one(spark, monkeypatch):
     rng = random.Random(11)
     some = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
