@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centrum.sources.paths import new_run_dir
+from centrum.sources.tables import save_step
 
 
 def connect(edges: DataFrame) -> DataFrame:
@@ -15,16 +16,13 @@ def connect(edges: DataFrame) -> DataFrame:
     more, so long chains shorten quickly.  Labels are written to the shared
     folder after every round, which keeps plans short and survives lost executors.
     """
-    spark = edges.sparkSession
-    folder = new_run_dir(spark, "components")
+    folder = new_run_dir(edges.sparkSession, "components")
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both.write.parquet(f"{folder}/edges")
-    both = spark.read.parquet(f"{folder}/edges")
+    both = save_step(both, f"{folder}/edges")
     labels = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("component"), F.lit(True).alias("moved"))
     n = 0
     while True:
-        labels.write.parquet(f"{folder}/labels-{n}")
-        labels = spark.read.parquet(f"{folder}/labels-{n}")
+        labels = save_step(labels, f"{folder}/labels-{n}")
         if labels.filter("moved").isEmpty():
             return labels.select("node", "component")
         near = both.join(labels.select(F.col("node").alias("b"), F.col("component").alias("c")), "b").groupBy(F.col("a").alias("node")).agg(F.min("c").alias("c"))

@@ -155,7 +155,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", out: tup
 
 
 def _explainer(shared):
-    """The task-side function: texts to their evidence.  ``shared`` broadcasts the model's fields."""
+    """The task-side function: texts to their evidence.  ``shared`` broadcasts the model's grams and their scores."""
     split = re.compile(WORD)
     known: dict[str, np.ndarray] = {}
 
@@ -187,7 +187,8 @@ def evidence(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
 
     Null for texts with too few of them to tell.
     """
-    return F.arrow_udf(_explainer(spark.sparkContext.broadcast(vars(model))), "double")(text)
+    shared = spark.sparkContext.broadcast({"grams": model.grams, "gram_scores": model.gram_scores})
+    return F.arrow_udf(_explainer(shared), "double")(text)
 
 
 def least_evidence(labelled: DataFrame, model: LanguageModel, text: str = "text") -> float:
