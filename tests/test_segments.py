@@ -1,3 +1,5 @@
+import uuid
+
 import duckdb
 import numpy as np
 import pytest
@@ -148,6 +150,23 @@ def test_minibatch_stream_resumes_between_deliveries(spark, scratch, monkeypatch
     assert run("stopped") == whole and len(calls) == 4
 
 
+def test_minibatch_stream_runs_one_job_for_each_delivery(spark, scratch):
+    """Lines made up for the test: thirty deliveries."""
+    rows = [(i, f"f{i % 30}", i, None, None, f"aa,b,b,01,,{i}.5,{i * 2}") for i in range(60)]
+    lines = spark.createDataFrame(rows, jobs.CITY_LINES_SCHEMA).selectExpr("line_id", "file_name", "line_no", "exported_at", "timestamp_seconds(line_id % 30) AS arrived_at", "line")
+    lines.coalesce(1).write.parquet(f"{scratch}/landing")
+
+    def latest_job():
+        spark.sparkContext.setJobGroup(name := uuid.uuid4().hex, "mark")
+        spark.sparkContext.parallelize([1], 1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    before = latest_job()
+    found = jobs.minibatch_centroids(spark, f"{scratch}/landing", CentroidModel([1, 2], [[0.0, 0.0], [9.0, 18.0]]), f"{scratch}/state", f"{scratch}/checkpoint")
+    assert latest_job() - before < 45
+    assert sum(r.weight for r in found.collect()) == 60
+
+
 def test_header_line_drops_out(spark, small, scratch):
     """A header among the lines, as uploads have it, must not fail these jobs."""
     header = spark.sql("SELECT -1L AS line_id, 'f' AS file_name, 1 AS line_no, now() AS exported_at, now() AS arrived_at, 'Country,City,AccentCity,Region,Population,Latitude,Longitude' AS line")
