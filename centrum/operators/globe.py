@@ -44,7 +44,7 @@ def fit(points: DataFrame, start: np.ndarray, max_iter: int = lloyd.MAX_ROUNDS,
     A centre without places, or whose places cancel out, stays where it is.
     """
     model, history = CentroidModel(np.arange(1, len(start) + 1), start), []
-    cached = lloyd.prepare_points(points, 3, features, k=model.k)
+    cached = lloyd.prepare_points(points, 3, features, k=model.k, packed=True)
     try:
         while True:
             rows, sse, sums, _ = lloyd.pass_stats(cached, model)

@@ -195,7 +195,7 @@ def _fits_from_sets(spark, tables_dir, set_ids):
     """Fit each start set on one cached copy of the points; sse and empties under the final model."""
     starts = [load_centroid_set(spark, tables_dir, s, dim=2) for s in set_ids]
     k = max(s.k for s in starts)
-    cached = lloyd.prepare_points(city_points(spark, tables_dir, COORDINATES, strict=False), 2, k=k)
+    cached = lloyd.prepare_points(city_points(spark, tables_dir, COORDINATES, strict=False), 2, k=k, packed=True)
     def one(item):
         set_id, start = item
         result = lloyd.fit(cached, start)

@@ -66,7 +66,7 @@ def population_weighted_centers(
     start = load_centroid_set(spark, tables_dir, start_set, dim=2)
     run = run_dir or paths.new_run_dir(spark, "population_weighted_centers")
     lines = city_points(spark, tables_dir, (*COORDINATES, 4), strict=False).withColumn("weight", F.get("features", 2)).filter("weight > 0")
-    cached = lloyd.prepare_points(lines, 2, k=start.k, weight="weight")
+    cached = lloyd.prepare_points(lines, 2, k=start.k, weight="weight", packed=True)
     try:
         result = lloyd.fit(cached, start)
         counts, _, _, population = lloyd.pass_stats(cached, result.model)
