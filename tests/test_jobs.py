@@ -229,6 +229,19 @@ def test_requests_stay_inside_the_output_root(spark, small, scratch):
     assert report == {1: "rejected", 2: "done", 3: "done", 4: "failed"}
 
 
+def test_requests_for_the_same_positions_parse_lines_once(spark, scratch, monkeypatch):
+    lines = [(i, f"c,n,N,0,{i},{i % 9},{i % 7}") for i in range(60)]
+    spark.createDataFrame(lines, "line_id long, line string").write.parquet(f"{scratch}/t/city_lines.parquet")
+    spark.createDataFrame([], "set_id string, cluster int, centroid array<double>, saved_at timestamp").write.parquet(f"{scratch}/t/centroid_sets.parquet")
+    jobs = spark.createDataFrame([(1, "city_lines a 2 5 6"), (2, "city_lines b 3 5 6"), (3, "city_lines c 2 5"), (4, "city_lines d 2 1"), (5, "city_lines e 3 1")], "request_id long, args string")
+    jobs.select("*", F.timestamp_seconds("request_id").alias("submitted_at"), F.lit(None).cast("string").alias("start_set")).write.parquet(f"{scratch}/t/job_args.parquet")
+    parsed, real = [], requests.usable_points
+    monkeypatch.setattr(requests, "usable_points", lambda lines, positions, **kw: parsed.append(tuple(positions)) or real(lines, positions, **kw))
+    report = requests.run_requested_jobs(spark, f"{scratch}/t", output_root=f"{scratch}/out").collect()
+    assert {r.request_id: (r.status, r.n_rows) for r in report} == {1: ("done", 60), 2: ("done", 60), 3: ("done", 60), 4: ("failed", None), 5: ("failed", None)}
+    assert sorted(parsed) == [(1,), (5,), (5, 6)]
+
+
 def test_edges_of_reports(spark, scratch):
     schema = "line_id long, file_name string, line_no int, exported_at timestamp, arrived_at timestamp, line string"
     spark.createDataFrame([(1, "f", 1, None, None, "a,b")], schema).write.parquet(f"{scratch}/city_lines.parquet")
