@@ -15,9 +15,11 @@ Block layouts belong to size bands.  A document joins in its own band and in
 the band below if that may hold similar smaller sets.
 
 Equal sets are one node from the start.  In each block key's group the nodes
-are first compared with one pivot only, so thousands of copies of a text cost
-thousands of comparisons; only nodes that are still in different components
-are compared with each other afterwards.
+are compared with one pivot only, so thousands of copies of a text cost
+thousands of comparisons.  What is still in different components afterwards is
+compared where it shares one of its least frequent shingles: a set can spare
+few of its shingles in a similar one, so those that only it has rule out most
+of a large family whose texts resemble each other, but not enough.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ from centrum.sources.tables import read_table, save_step
 SHINGLE = 5
 #: Similar sets have at least NUM / DEN of their union in common.
 NUM, DEN = 75, 100
-#: Rounds with one pivot per group before all pairs of different components are compared.
+#: Rounds with one pivot per group before different components are compared over their least frequent shingles.
 #: The first round has one pivot for all groups of a family, later ones have ever more, for what is left.
 PIVOT_ROUNDS = 3
 #: Texts sampled for common shingles, the least number of them that share one, and the longest list.
@@ -157,6 +159,14 @@ def _name_blocks(common):
     return name
 
 
+def _own_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, text) to (node, n, shingle), a row for each shingle."""
+    for batch in batches:
+        for at, n, text, hashes in shingle_sets(batch.column("text")):
+            nodes, sizes = batch.column("node").slice(at, n).to_numpy(), np.bincount(text, minlength=n)
+            yield pa.RecordBatch.from_pydict({"node": nodes[text], "n": sizes[text].astype(np.int32), "shingle": hashes.view(np.int64)})
+
+
 def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, _, hashes in shingle_sets(batch.column("text")):
@@ -244,6 +254,33 @@ def _fits(n: Column, m: Column) -> Column:
     return F.least(n, m) * DEN >= F.greatest(n, m) * NUM
 
 
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """(key, node, n, spare) of the shingles over which each set can first meet a similar one, least frequent first.
+
+    ``spare`` counts the set's shingles from this one on: it has no more in
+    common with a set that it meets here first.
+    """
+    shingles = texts.select("node", "text").mapInArrow(_own_shingles, "node long, n int, shingle long")
+    shared = shingles.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).filter("sets > 1")
+    # shingles that no other set has come first in the order, so only the others need to be sorted
+    last_first = Window.partitionBy("node").orderBy(F.desc("sets"), F.desc("shingle"))
+    ranked = shared.withColumn("spare", F.row_number().over(last_first))
+    return ranked.filter(F.col("spare") * DEN >= F.col("n") * NUM).select(F.col("shingle").alias("key"), "node", "n", "spare")
+
+
+def _pairs_apart(rare: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar enough by the ``rare`` shingle they share."""
+    rows = rare.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("rows"))
+    largest = parts.groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("largest"), F.count("*").alias("parts"))
+    rows = rows.join(largest.filter("parts > 1").drop("parts"), "key")
+    # every pair of different components has a side outside the largest one
+    outside = rows.filter("component != largest").select("key", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "spare", "component")])
+    least = (F.col("n_a") + F.col("n")) * NUM
+    met = outside.join(rows, "key").filter((F.col("component_a") != F.col("component")) & (F.least("spare_a", "spare") * (DEN + NUM) >= least))
+    return met.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
+
+
 def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) of every row: the smallest key reachable over links between similar rows.
 
@@ -277,9 +314,7 @@ def link(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
             pairs = now.withColumn("part", part).join(pivot, "key").filter((F.col("part") != F.col("p.part")) & _fits(F.col("n"), F.col("p.n")))
             pairs = pairs.select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b"))
         else:
-            mine = now.select("key", F.col("node").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-            other = now.select("key", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-            pairs = mine.join(other, "key").filter("a < b AND ca != cb").filter(_fits(F.col("na"), F.col("nb"))).select("a", "b")
+            pairs = _pairs_apart(saved("rare", rare_shingles(texts)), labels)
         pairs = saved(f"pairs-{turn}", pairs.distinct())
         found = saved(f"links-{turn}", _verify(pairs, texts))
         links = found if links is None else links.unionByName(found)

@@ -74,6 +74,28 @@ def test_near_copies_are_linked_whatever_keys_they_share(spark):
     assert collections.Counter((r.doc_id, r.component_id) for r in found) == collections.Counter(want)
 
 
+def test_a_family_of_texts_that_differ_too_much_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Variants of one made-up text, each with four words of its own; a few have a near copy."""
+    rng, base, n = random.Random(9), [f"w{i}" for i in range(120)], 300
+    rows = []
+    for i in range(n):
+        own = list(base)
+        for j in rng.sample(range(19), 4):
+            own[6 * j + 5] = f"own{i}x{j}"
+        rows.append((i, " ".join(own)))
+    rows += [(n + i, f"{rows[i][1]} more") for i in range(0, n, 50)]
+    verify, compared = near_copies._verify, []
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return verify(pairs, texts)
+
+    monkeypatch.setattr(near_copies, "_verify", counted)
+    found = {r.doc_id: r.component_id for r in near_copies.link(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i - n if i >= n else i for i, _ in rows}
+    assert compared[-1] < n
+
+
 def test_sketches_never_differ_in_more_bits_than_sets_in_shingles(texts):
     full = [t for t in texts.values() if t]
     (_, n, text, hashes), = near_copies.shingle_sets(pa.array(full))
